@@ -32,22 +32,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job output.
 
-    Taken from ``spark.checkpoint.dir``. Only a local-mode session without
-    that setting gets a fresh folder of its own, which is then recorded in the
-    session so that every job of the run shares it.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context). Only a local-mode session without one gets a fresh folder of
+    its own, set as the context's checkpoint folder so every job of the run
+    shares it.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if conf_dir:
         return conf_dir.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="sensorlake-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_job_dir(spark: SparkSession, name: str) -> str:

@@ -50,8 +50,9 @@ def spread(df: DataFrame, key: str = "seq") -> DataFrame:
     big row groups would otherwise leave CPU-heavy parsing on a handful of
     tasks.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or df.isStreaming:
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
