@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_job_dir, prepare
 from ..sources import tables as T
+from ..streaming import native_jobs as N
 from ..streaming.ingest_job import OUTPUTS, read_output, run_ingest
 from ..streaming.source import file_topic_stream, land_topic
 
@@ -82,3 +83,45 @@ def stream_checkpoint_restart(spark: SparkSession, root: str, segments: int = 6)
         run_ingest(spark, file_topic_stream(spark, landing), out)
         done = cut
     return read_output(spark, out, "aggregates").select(*AGGREGATE_COLUMNS)
+
+
+def stream_sliding_stats(spark: SparkSession, root: str) -> DataFrame:
+    out = _ingest(spark, root, outputs=("sliding",))
+    return read_output(spark, out, "sliding").select(
+        "window_start", "window_end", "device_id", "sensor_type", "event_time", "min_value", "max_value",
+        "avg_value", "reading_count")
+
+
+def stream_session_windows(spark: SparkSession, root: str) -> DataFrame:
+    out = _ingest(spark, root, outputs=("sessions",))
+    return read_output(spark, out, "sessions").select(
+        "device_id", "sensor_type", "session_start", "session_end", "reading_count", "min_value", "max_value",
+        "avg_value")
+
+
+def _native(spark: SparkSession, root: str, name: str, run) -> str:
+    prepare(spark)
+    work = new_job_dir(spark, name)
+    land_topic(T.sensor_messages(spark, root), f"{work}/landing", SEGMENTS)
+    run(file_topic_stream(spark, f"{work}/landing"), f"{work}/out", f"{work}/checkpoint")
+    return f"{work}/out"
+
+
+def stream_wide_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    out = _native(spark, root, "wide", N.wide_unpivot_stream)
+    return spark.read.parquet(out).select("seq", "device_id", "sensor_type", "value", "timestamp")
+
+
+def stream_reject_monitor(spark: SparkSession, root: str) -> DataFrame:
+    out = _native(spark, root, "rejects", N.reject_monitor_stream)
+    return spark.read.parquet(out).select("minute_start", "reason", "reject_count")
+
+
+def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
+    out = _native(spark, root, "dedup", N.dedup_stream)
+    return spark.read.parquet(out).select("seq", "topic_partition", "msg_key", "payload", "ingest_time")
+
+
+def stream_device_status(spark: SparkSession, root: str) -> DataFrame:
+    out = _native(spark, root, "status", N.device_status_stream)
+    return spark.read.parquet(out)
