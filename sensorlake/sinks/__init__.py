@@ -1,0 +1 @@
+"""Writers: versioned Parquet tables, relational export, console, keyed JSON."""
