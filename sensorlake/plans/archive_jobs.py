@@ -313,3 +313,23 @@ def anomaly_window_context(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_aggregates_with_archive(spark: SparkSession, root: str) -> DataFrame:
     return A.reconcile_aggregates_with_archive(T.minute_aggregates(spark, root), T.raw_readings(spark, root))
+
+
+def changepoint_detection(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import models
+    return models.changepoints(T.minute_aggregates(spark, root))
+
+
+def forecast_next_hour(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import models
+    return models.forecast_next_hour(T.minute_aggregates(spark, root))
+
+
+def cluster_device_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import models
+    return models.cluster_device_profiles(T.raw_readings(spark, root))
+
+
+def learned_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import models
+    return models.learned_anomaly_scores(T.raw_readings(spark, root))
