@@ -68,7 +68,7 @@ def upsert(table: PartitionedTable, rows: DataFrame, keys: list[str], time_col:
     merged = rows
     if existing_dates:
         old = table.read(existing_dates, version)
-        merged = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        merged = old.join(rows.select(*keys), keys, "left_anti").select(*rows.columns).unionByName(rows)
     written = table.write_partitions(merged, sort_cols)
     keep = {d: p for d, p in parts.items() if d not in written}
     return table.commit({**keep, **written}, version)
