@@ -64,3 +64,12 @@ def test_jdbc_export_round_trip(spark, sf0001):
     got = MJ.export_aggregates_database(spark, sf0001)
     ok, msg = rows_match(spark_rows(got), spark_rows(T.minute_aggregates(spark, sf0001).drop("batch_id")))
     assert ok, msg
+
+
+def test_console_line_shows_every_column(spark, sf0001):
+    from sensorlake.sinks.console import format_row
+    rows = MJ.print_anomalies_console(spark, sf0001)
+    assert rows.count() == T.anomaly_events(spark, sf0001).count()
+    line = format_row(rows.first())
+    for col in rows.columns:
+        assert f"{col}=" in line
