@@ -2,7 +2,9 @@
 
 Each job reads only the columns it needs; Catalyst prunes the Parquet scan.
 The ``*_SQL`` constants state the same results in plain SQL over views named
-after the tables; tests compare the jobs with them in DuckDB.
+after the tables; tests compare the jobs with them in DuckDB. NaN is tested by
+text as well as by ``isnan``, since a NaN read straight from Parquet can
+escape ``isnan`` in DuckDB.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ ARCHIVE_MINUTE_STATS_SQL = """
 with d as (select distinct * from raw_readings)
 select date_trunc('minute', "timestamp") as window_start, device_id, sensor_type,
        arg_max("timestamp", (batch_id, "timestamp")) as event_time,
-       case when bool_or(isnan(value)) then 'NaN'::double else min(value) end as min_value,
-       case when bool_or(isnan(value)) then 'NaN'::double else max(value) end as max_value,
-       case when bool_or(isnan(value)) then 'NaN'::double else avg(value) end as avg_value,
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else min(value) end as min_value,
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else max(value) end as max_value,
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else avg(value) end as avg_value,
        count(*) as reading_count
 from d group by all
 """
@@ -39,7 +41,7 @@ select "timestamp" as anomaly_time, device_id, sensor_type, value as sensor_valu
        0.0::double as threshold_min, 100.0::double as threshold_max,
        case when value < 0.0 then 'Below Threshold' else 'Above Threshold' end as anomaly_reason
 from (select distinct * from raw_readings)
-where not isnan(value) and (value < 0.0 or value > 100.0)
+where not (isnan(value) or value::varchar ilike '%nan') and (value < 0.0 or value > 100.0)
 """
 
 
@@ -50,11 +52,11 @@ def daily_series_profile(spark: SparkSession, root: str) -> DataFrame:
 DAILY_SERIES_PROFILE_SQL = """
 with d as (select distinct * from raw_readings)
 select device_id, sensor_type, cast("timestamp" as date) as day, count(*) as reading_count,
-       count(*) filter (where isnan(value)) as nan_count,
-       min(value) filter (where not isnan(value)) as min_value,
-       max(value) filter (where not isnan(value)) as max_value,
-       avg(value) filter (where not isnan(value)) as mean_value,
-       stddev_pop(value) filter (where not isnan(value)) as stddev_value
+       count(*) filter (where (isnan(value) or value::varchar ilike '%nan')) as nan_count,
+       min(value) filter (where not (isnan(value) or value::varchar ilike '%nan')) as min_value,
+       max(value) filter (where not (isnan(value) or value::varchar ilike '%nan')) as max_value,
+       avg(value) filter (where not (isnan(value) or value::varchar ilike '%nan')) as mean_value,
+       stddev_pop(value) filter (where not (isnan(value) or value::varchar ilike '%nan')) as stddev_value
 from d group by all
 """
 
@@ -67,9 +69,9 @@ LOCATION_HOURLY_STATS_SQL = """
 with d as (select distinct * from raw_readings where location is not null)
 select location, sensor_type, date_trunc('hour', "timestamp") as hour_start, count(*) as reading_count,
        count(distinct device_id) as device_count,
-       case when bool_or(isnan(value)) then 'NaN'::double else min(value) end as min_value,
-       case when bool_or(isnan(value)) then 'NaN'::double else max(value) end as max_value,
-       case when bool_or(isnan(value)) then 'NaN'::double else avg(value) end as avg_value
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else min(value) end as min_value,
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else max(value) end as max_value,
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else avg(value) end as avg_value
 from d group by all
 """
 
@@ -79,7 +81,7 @@ def value_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 VALUE_HISTOGRAM_SQL = """
-select sensor_type, case when isnan(value) then null else floor(value / 10.0) * 10.0 end as bin_start,
+select sensor_type, case when (isnan(value) or value::varchar ilike '%nan') then null else floor(value / 10.0) * 10.0 end as bin_start,
        count(*) as reading_count
 from (select distinct * from raw_readings) group by all
 """
@@ -166,9 +168,9 @@ g as (select *, sum(s) over (partition by device_id, sensor_type order by "times
                               rows between unbounded preceding and current row) as sid from f)
 select device_id, sensor_type, min("timestamp") as session_start, max("timestamp") + interval 30 second as session_end,
        count(*) as reading_count,
-       case when bool_or(isnan(value)) then 'NaN'::double else min(value) end as min_value,
-       case when bool_or(isnan(value)) then 'NaN'::double else max(value) end as max_value,
-       case when bool_or(isnan(value)) then 'NaN'::double else avg(value) end as avg_value
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else min(value) end as min_value,
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else max(value) end as max_value,
+       case when bool_or((isnan(value) or value::varchar ilike '%nan')) then 'NaN'::double else avg(value) end as avg_value
 from g group by device_id, sensor_type, sid
 """
 
@@ -190,7 +192,7 @@ def robust_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 ROBUST_OUTLIERS_SQL = """
-with d as (select distinct * from raw_readings where not isnan(value)),
+with d as (select distinct * from raw_readings where not (isnan(value) or value::varchar ilike '%nan')),
 m as (select device_id, sensor_type, cast("timestamp" as date) as day, median(value) as median
       from d group by all),
 x as (select d.*, m.median, abs(d.value - m.median) as dev from d join m

@@ -10,13 +10,14 @@ import pandas as pd
 TABLES = ["sensor_messages", "raw_readings", "minute_aggregates", "anomaly_events"]
 
 
-def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
+def duck_connection(root: str, as_views: bool = False) -> duckdb.DuckDBPyConnection:
     # Tables are loaded rather than viewed: filters pushed into the Parquet
     # scan mishandle NaN values.
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        kind = "VIEW" if as_views else "TABLE"
+        con.execute(f"CREATE {kind} {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
 
