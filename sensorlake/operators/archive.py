@@ -167,12 +167,23 @@ def battery_drain_rate(raw: DataFrame) -> DataFrame:
 
 
 def series_gap_report(raw: DataFrame, gap_seconds: int = 600) -> DataFrame:
-    """Consecutive distinct timestamps of a series further apart than ``gap_seconds``."""
-    ts = raw.select(*SERIES, "timestamp").distinct()
-    w = Window.partitionBy(*SERIES).orderBy("timestamp")
-    nxt = ts.withColumn("gap_end", F.lead("timestamp").over(w)).where(F.col("gap_end").isNotNull())
+    """Consecutive distinct timestamps of a series further apart than ``gap_seconds``.
+
+    Pairs are found inside each (series, hour) bucket, so one busy series is
+    spread over many tasks. Pairs that cross buckets join each bucket's last
+    timestamp to the next non-empty bucket's first, from a per-bucket table
+    whose size grows with the time span, not with the data.
+    """
+    ts = raw.select(*SERIES, "timestamp").distinct().withColumn("_bucket", F.date_trunc("hour", "timestamp"))
+    inside = Window.partitionBy(*SERIES, "_bucket").orderBy("timestamp")
+    within = ts.select(*SERIES, "timestamp", F.lead("timestamp").over(inside).alias("gap_end"))
+    buckets = ts.groupBy(*SERIES, "_bucket").agg(F.min("timestamp").alias("_first"),
+                                                 F.max("timestamp").alias("_last"))
+    across = buckets.select(*SERIES, F.col("_last").alias("timestamp"),
+                            F.lead("_first").over(Window.partitionBy(*SERIES).orderBy("_bucket")).alias("gap_end"))
+    pairs = within.unionByName(across).where(F.col("gap_end").isNotNull())
     diff_us = F.unix_micros("gap_end") - F.unix_micros("timestamp")
-    return nxt.where(diff_us > F.lit(gap_seconds * 1_000_000)).select(
+    return pairs.where(diff_us > F.lit(gap_seconds * 1_000_000)).select(
         *SERIES, F.col("timestamp").alias("gap_start"), "gap_end",
         F.floor(diff_us / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"))
 
