@@ -2,7 +2,7 @@
 
 A payload is parsed once into a Spark VARIANT, which keeps the JSON type of
 every value. These helpers turn one field of that variant into a typed
-column the way the producer contract expects:
+column the way producers' messages are meant to be read:
 
 * text fields: a string is kept exactly (after unescaping); a number or
   boolean becomes its JSON text; an object or array its compact JSON text.
