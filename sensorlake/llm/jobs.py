@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, mixing, quality, sharding, similarity_join
-from .common import table
+from . import decontamination, main_text, mixing, personal_data, quality, sharding, similarity_join, token_files, warc
+from . import token_counts as token_count
+from .common import scratch_path, table
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Content of a vocabulary file, by default from the folder in TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +41,32 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and position of every document after a global shuffle into 16 shards."""
     return sharding.shard_report(table(spark, root, "documents"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under a lower-case word vocabulary, and which exceed a 2048-token context."""
+    return token_count.count_tokens(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def token_files_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus as token files, then read every document's ids back from them."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(table(spark, root, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def archives_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives, then read every record back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), path)
+    return warc.archive_report(warc.read_archives(spark, path))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page, without its site's template."""
+    return main_text.extract_main_text(table(spark, root, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and credentials in every document, as spans."""
+    return personal_data.personal_data_report(table(spark, root, "documents"), personal_data.train_scorer(spark))
