@@ -12,6 +12,7 @@ counted chunk by chunk and combined in a balanced tree.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -74,6 +75,12 @@ class TokenTransducer:
         return total
 
 
+@lru_cache(maxsize=2)
+def transducer_of(tokenizer_json: str) -> TokenTransducer:
+    """One transducer per Python worker, so that tasks share its compiled transitions."""
+    return TokenTransducer(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> DataFrame:
     """Per document: doc_id, n_bytes, n_tokens and whether it has more than ``limit`` tokens.
 
@@ -82,7 +89,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> Dat
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file of a few MB
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = TokenTransducer(tokenizer.value)
+        transducer = transducer_of(tokenizer.value)
         for batch in batches:
             counts = [transducer.count(text) for text in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -62,10 +63,16 @@ class Encoder:
             for at, piece in enumerate(pieces)]) + self.end
 
 
+@lru_cache(maxsize=2)
+def encoder_of(tokenizer_json: str, end_id: int) -> Encoder:
+    """One encoder per Python worker, so that tasks share what it has looked up."""
+    return Encoder(tokenizer_json, end_id)
+
+
 def train_dictionary(docs: DataFrame, tokenizer, settings: TokenFileSettings) -> bytes:
     """A dictionary from sampled documents; plain sample content where there is too little to train on."""
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value, settings.end_id)
+        encoder = encoder_of(tokenizer.value, settings.end_id)
         for batch in batches:
             found = [encoder.encode(text)[:settings.sample_bytes] for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["ids"])
@@ -97,7 +104,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str,
     digest = hashlib.sha256(dictionary).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value, settings.end_id)
+        encoder = encoder_of(tokenizer.value, settings.end_id)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary))
         part, block, start = TaskContext.get().partitionId(), 0, 0
         rows, frames, size = [], [], 0

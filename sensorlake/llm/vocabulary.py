@@ -7,20 +7,38 @@ turns into can be worked out once and looked up ever after.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 
 import regex
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-#: Unicode white space as the library's patterns understand it.
-_SPACE = r"\p{White_Space}"
+#: White space, letters and numbers as the library's patterns understand them: in all of Unicode, and up to U+024F,
+#: where explicit ranges and the standard library's matcher are faster.
+_CLASSES = (r"\p{White_Space}", r"\p{L}", r"\p{N}")
+_LATIN_CLASSES = (r"\t-\r \x85\xa0", "A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼½¾")
+_BEYOND_LATIN = re.compile("[^\x00-\u024f\u2010-\u2027\u20ac]")
 #: The library's built-in pattern for byte-level pre-tokens.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Anything outside the usual letters of Latin, Greek, Cyrillic, Chinese, Japanese and Korean, or their punctuation.
 _UNUSUAL = regex.compile("[^\x00-\u024f\u0370-\u04ff\u2010-\u2027\u20ac\u3000-\u3096\u30a1-\u30fa\u4e00-\u9fff\uac00-\ud7a3]")
+#: Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_OTHERS)}
 CACHE_ENTRIES = 1_000_000
 
 
+def _with_classes(pattern: str, space: str, letter: str, number: str) -> str:
+    r"""``pattern`` with its \s, \S, \p{L} and \p{N} written as the given character classes."""
+    for bracketed, plain in ((r"[\p{L}]", r"\p{L}"), (r"[\p{N}]", r"\p{N}"),
+                             (r"[^\s\p{L}\p{N}]", f"[^{space}{letter}{number}]")):
+        pattern = pattern.replace(bracketed, plain)
+    parts = re.split(r"(\\s|\\S|\\p\{L\}|\\p\{N\})(?![^\[]*\])", pattern)
+    classes = {r"\s": f"[{space}]", r"\S": f"[^{space}]", r"\p{L}": f"[{letter}]", r"\p{N}": f"[{number}]"}
+    return "".join(classes.get(part, part) for part in parts)
+
+
 class Vocabulary(dict):
     """Maps a pre-token to ``emit(ids)``, computed on first use; the memory it takes is bounded."""
 
@@ -29,14 +47,13 @@ class Vocabulary(dict):
         self.emit = emit
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model, self.normalizer = tokenizer.model, tokenizer.normalizer
-        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         config = json.loads(tokenizer_json)
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         steps = config["pre_tokenizer"].get("pretokenizers", [config["pre_tokenizer"]])
         pattern = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), _BYTE_LEVEL)
-        self.find = regex.compile(pattern.replace(r"[^\s", f"[^{_SPACE}").replace(r"\S", rf"\P{{White_Space}}")
-                                  .replace(r"\s", _SPACE)).findall
+        self.find_any = regex.compile(_with_classes(pattern, *_CLASSES)).findall
+        self.find_latin = re.compile(_with_classes(pattern, *_LATIN_CLASSES)).findall
         kinds = {n["type"] for n in (config["normalizer"] or {}).get("normalizers", [])}
         if kinds - {"NFC", "Replace", "Lowercase"}:
             raise ValueError(f"unsupported normalizers: {sorted(kinds)}")
@@ -46,7 +63,7 @@ class Vocabulary(dict):
     def __missing__(self, pre_token: str):
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        mapped = self.bytes.pre_tokenize_str(pre_token)[0][0]
+        mapped = pre_token.encode().decode("latin-1").translate(_BYTE_LETTERS)
         self[pre_token] = value = self.emit([t.id for t in self.model.tokenize(mapped)])
         return value
 
@@ -56,12 +73,14 @@ class Vocabulary(dict):
 
     def pre_tokens(self, text: str) -> list[str]:
         """Pre-tokens of a text without special tokens."""
-        if self.normalizer and not text.isascii() and _UNUSUAL.search(text):
+        latin = text.isascii() or not _BEYOND_LATIN.search(text)
+        if self.normalizer and not latin and _UNUSUAL.search(text):
             # Python's Unicode tables may be of another version; the library's normalizer is exact but slow.
-            return self.find(self.normalizer.normalize_str(text))
-        if self.nfc and not text.isascii():
+            return self.find_any(self.normalizer.normalize_str(text))
+        if self.nfc and not latin:
             text = unicodedata.normalize("NFC", text)
         if self.lower:
             # Unlike Python, the library lowers a final sigma like any other.
             text = text.replace("Σ", "σ").lower()
-        return self.find(text)
+            latin = latin and "\u0307" not in text  # from a dotted capital I
+        return (self.find_latin if latin else self.find_any)(text)
