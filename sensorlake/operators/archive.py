@@ -327,10 +327,14 @@ def approx_value_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
 
 
-def approx_distinct_devices_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per UTC day and sensor type (HyperLogLog++)."""
+def approx_distinct_devices_daily(raw: DataFrame) -> DataFrame:
+    """Distinct devices per UTC day and sensor type.
+
+    Sketches err even on small groups, so devices are counted exactly; duplicates
+    are removed before the shuffle.
+    """
     return raw.groupBy(F.to_date("timestamp").alias("day"), "sensor_type").agg(
-        F.approx_count_distinct("device_id", rsd).alias("device_estimate"))
+        F.count_distinct("device_id").alias("device_estimate"))
 
 
 def anomaly_counts_daily(anomalies: DataFrame) -> DataFrame:

@@ -142,7 +142,6 @@ def validate_strict(messages: DataFrame) -> DataFrame:
         F.raise_error(F.concat(
             F.lit("rejected message seq="), F.col("seq").cast("string"),
             F.lit(" reason="), F.col("reason"),
-            F.lit(" payload="), F.coalesce(F.substring("payload", 1, 200), F.lit("<null>")),
         )),
     ).otherwise(F.lit(True))
     return parsed.where(guard.cast("boolean")).select("seq", *READING_FIELDS)

@@ -50,6 +50,6 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one job run."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if (spark.sparkContext.master or "").startswith("local[") and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,6 +34,7 @@ class PartitionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_col = partition_col
+        self._written_schema: str | None = None
 
     # manifests ---------------------------------------------------------
     def _manifest_dir(self) -> str:
@@ -47,7 +49,9 @@ class PartitionedTable:
         return max(versions, default=-1)
 
     def partitions(self, version: int | None = None) -> dict[str, str]:
-        version = self.version() if version is None else version
+        return self._manifest(self.version() if version is None else version).get("partitions", {})
+
+    def _manifest(self, version: int) -> dict:
         if version < 0:
             return {}
         fs, p = _fs(self.spark, f"{self._manifest_dir()}/{version:09d}.json")
@@ -58,16 +62,17 @@ class PartitionedTable:
             text = "".join(iter(reader.readLine, None))
         finally:
             stream.close()
-        return json.loads(text)["partitions"]
+        return json.loads(text)
 
     def commit(self, partitions: dict[str, str], expected_version: int) -> int:
         """Publish a new version; fails if another writer published first."""
         new_version = expected_version + 1
         fs, final = _fs(self.spark, f"{self._manifest_dir()}/{new_version:09d}.json")
         _, tmp = _fs(self.spark, f"{self._manifest_dir()}/.tmp-{uuid.uuid4().hex}")
+        schema = self._written_schema or self._manifest(expected_version).get("schema")
         out = fs.create(tmp, False)
         try:
-            out.write(bytearray(json.dumps({"partitions": partitions}, sort_keys=True).encode("utf-8")))
+            out.write(bytearray(json.dumps({"partitions": partitions, "schema": schema}, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
         if fs.exists(final) or not fs.rename(tmp, final):
@@ -83,6 +88,7 @@ class PartitionedTable:
         min/max statistics then let range reads skip data.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        self._written_schema = df.schema.json()
         dates = [r[0] for r in df.select(self.partition_col).distinct().collect()]
         n = max(1, len(dates) * files_per_date)
         (df.repartitionByRange(n, self.partition_col, *sort_cols)
@@ -91,11 +97,17 @@ class PartitionedTable:
         return {str(d): f"{folder}/{self.partition_col}={d}" for d in dates}
 
     def read(self, dates: list[str] | None = None, version: int | None = None) -> DataFrame:
-        """Read the current version; ``dates`` limits the scan to those partitions."""
+        """Read the current version; ``dates`` limits the scan to those partitions.
+
+        A table whose rows have all expired is empty.
+        """
         parts = self.partitions(version)
         paths = [p for d, p in sorted(parts.items()) if dates is None or d in set(dates)]
         if not paths:
-            raise ValueError(f"table {self.root} has no data for the requested dates")
+            schema = self._manifest(self.version() if version is None else version).get("schema")
+            if schema is None:
+                raise ValueError(f"table {self.root} was never written")
+            return self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))
         bases = {p.rsplit("/", 1)[0] for p in paths}
         frames = [self.spark.read.option("basePath", b).parquet(*[p for p in paths if p.startswith(b + "/")])
                   for b in sorted(bases)]

@@ -8,7 +8,7 @@ would hand over offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -63,13 +63,18 @@ def file_topic_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
+def message_position(partition: Column, offset: Column) -> Column:
+    """A position that is unique across partitions and grows with the offset (below 2^44) in each."""
+    return F.shiftleft(partition.cast("bigint"), 44) + offset
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                        starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
                        options: dict | None = None) -> DataFrame:
     """Read the topic from Kafka as (seq, topic_partition, msg_key, payload, ingest_time).
 
-    ``seq`` is the offset within its partition; the broker's append time is the
-    ingest time. Requires the spark-sql-kafka package on the classpath.
+    ``seq`` joins the partition and the offset within it, so that it is unique in the
+    topic; the broker's append time is the ingest time. Requires the spark-sql-kafka package on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -80,7 +85,7 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(
-        F.col("offset").alias("seq"),
+        message_position(F.col("partition"), F.col("offset")).alias("seq"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
