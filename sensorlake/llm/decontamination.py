@@ -29,7 +29,7 @@ PASS_BYTES = 16 << 20
 UNITS = ("km", "m", "cm", "mm", "miles", "mile", "feet", "ft", "inches", "kg", "g", "mg", "pounds", "lb", "tons",
          "liters", "litres", "l", "ml", "hours", "hour", "minutes", "minute", "seconds", "second", "days", "day",
          "weeks", "months", "years", "dollars", "euros", "cents", "percent", "degrees", "kmh", "mph", "watts", "volts")
-_SLOT = re.compile(r"(\d+(?:[.,:]\d+)*)(?:[ -]?(" + "|".join(UNITS) + r")\b)?|(?<=[^\W\d_] )[A-ZÀ-ÞΑ-ΩА-Я]\w+")
+_SLOT = re.compile(r"(\d+(?:[.,:]\d+)*)(?:[ -]?((?i:" + "|".join(UNITS) + r"))\b)?|(?<=[^\W\d_] )[A-ZÀ-ÞΑ-ΩА-Я][^\W\d_A-ZÀ-ÞΑ-ΩА-Я]\w*")
 _TOKEN = re.compile(r"[^\W\d_]+|[\x01-\x03]")
 _CONTROL = str.maketrans("\x01\x02\x03", "   ")
 NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
@@ -68,8 +68,10 @@ class BenchmarkIndex:
         self.windows: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
         self.short: dict[tuple, list[int]] = defaultdict(list)
         self.items = []
-        for at, (item_id, text) in enumerate(items):
-            tokens, values = template(text or "")
+        # In texts all in capitals or lower case names can't be told, so items are also held without name placeholders.
+        forms = [(item_id, form) for item_id, text in items for form in dict.fromkeys((text or "", (text or "").lower()))]
+        for at, (item_id, text) in enumerate(forms):
+            tokens, values = template(text)
             self.items.append((item_id, tokens, _with_values(tokens, values)))
             if 0 < len(tokens) < WINDOW:
                 self.short[tuple(tokens)].append(at)
@@ -103,8 +105,12 @@ class BenchmarkIndex:
             literal = sum(a == b for a, b, _ in pairs) / max(1, len(pairs))
             if consistent and literal >= MIN_LITERAL:
                 found[at] = (coverage, literal < 1)
+        best: dict[int, tuple[float, bool]] = {}
         for at, (coverage, reworded) in found.items():
-            yield self.items[at][0], coverage, reworded
+            item_id = self.items[at][0]
+            best[item_id] = max(best.get(item_id, (0.0, True)), (coverage, reworded), key=lambda x: (x[0], not x[1]))
+        for item_id, (coverage, reworded) in best.items():
+            yield item_id, coverage, reworded
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
