@@ -48,7 +48,7 @@ def template(text: str) -> tuple[list[str], list[str]]:
             return NAME
         values.append(number)
         if unit:
-            values.append(unit)
+            values.append(unit.lower())
             return f" {NUMBER} {UNIT} "
         return f" {NUMBER} "
 
