@@ -5,7 +5,7 @@ every value. These helpers turn one field of that variant into a typed
 column the way producers' messages are meant to be read:
 
 * text fields: a string is kept exactly (after unescaping); a number or
-  boolean becomes its JSON text; an object or array its compact JSON text.
+  boolean becomes its JSON text, digit by digit as sent; an object or array its compact JSON text.
 * numeric fields: numbers as is; numeric strings (including "NaN") parsed;
   true 1.0, false 0.0; anything else the default.
 * epoch-millisecond fields: integers as is; fractions truncated toward zero;
@@ -51,6 +51,21 @@ def is_present(kind: Column) -> Column:
     return kind.isNotNull() & (kind != "null")
 
 
+#: Text up to and including the next number outside strings, from where the last match ended.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+#: A code point that Unicode reserves for use inside programs, so texts don't hold it.
+_MARK = "\ufdd0"
+
+
+def json_text(payload: Column, name: str) -> Column:
+    """Compact JSON text of top-level field ``name`` with its numbers as sent.
+
+    JSON parsers rewrite numbers (1.50 to 1.5), so numbers are read as marked strings.
+    """
+    marked = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.regexp_replace(F.from_json(marked, f"`{name}` string")[name], f'"?{_MARK}"?', "")
+
+
 def coerce_text(value: Column, kind: Column, payload: Column, name: str) -> Column:
     """Text field: strings as is, scalars as JSON text, nested values as compact JSON.
 
@@ -58,16 +73,21 @@ def coerce_text(value: Column, kind: Column, payload: Column, name: str) -> Colu
     in which the producer wrote them.
     """
     return (
-        F.when(kind.isin("object", "array"), F.get_json_object(payload, f"$.{name}"))
+        F.when(kind.isin("object", "array", "number"), json_text(payload, name))
         .when(is_present(kind), F.try_variant_get(value, "$", "string"))
         .otherwise(F.lit(None).cast("string"))
     )
 
 
 def coerce_double(value: Column, kind: Column, default: float = 0.0) -> Column:
-    """Numeric field with the lenient rules; absent, null or unusable gives ``default``."""
+    """Numeric field with the lenient rules; absent, null or unusable gives ``default``.
+
+    Java's notations for literals ("12.5d", "0x1p3") are not numbers here.
+    """
+    literal = F.try_variant_get(value, "$", "string").rlike(r"[xX]|[0-9.][dDfF]\s*$")
     return (
-        F.when(kind.isin("number", "string", "boolean"),
+        F.when((kind == "string") & literal, F.lit(default))
+        .when(kind.isin("number", "string", "boolean"),
                F.coalesce(F.try_variant_get(value, "$", "double"), F.lit(default)))
         .otherwise(F.lit(default))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from . import stats
 from .anomalies import label_anomalies
 from .dedup import dedup_aggregates_by_window
-from .ordered import runs_of_equal, sessionize
+from .ordered import differs, group_consecutive, next_time, number_rows, sessionize
 
 SERIES = ["device_id", "sensor_type"]
 
@@ -203,12 +203,9 @@ def burst_sessions(raw: DataFrame, gap_seconds: int = 30) -> DataFrame:
 
 def anomaly_episodes(anomalies: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Episodes of a series' anomalies separated by more than ``gap_seconds``."""
-    d = anomalies.distinct()
-    w = Window.partitionBy(*SERIES).orderBy("anomaly_time")
-    prev = F.lag("anomaly_time").over(w)
-    starts = prev.isNull() | ((F.unix_micros("anomaly_time") - F.unix_micros(prev)) > F.lit(gap_seconds * 1_000_000))
-    e = (d.withColumn("_s", F.when(starts, F.unix_micros("anomaly_time")))
-         .withColumn("_ep", F.max("_s").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    gap_us = gap_seconds * 1_000_000
+    e = group_consecutive(anomalies.distinct(), SERIES, "anomaly_time", ["anomaly_time"], F.unix_micros("anomaly_time"),
+                          lambda prev, now: now - prev > gap_us, "_ep")
     return e.groupBy(*SERIES, "_ep").agg(
         F.min("anomaly_time").alias("episode_start"), F.max("anomaly_time").alias("episode_end"),
         F.count(F.lit(1)).alias("anomaly_count"),
@@ -222,7 +219,7 @@ def stuck_sensor_runs(raw: DataFrame, min_run: int = 10) -> DataFrame:
     NaN equals nothing; 0.0 equals -0.0.
     """
     norm = F.when(~F.isnan("value"), F.col("value") + F.lit(0.0))
-    r = runs_of_equal(raw.distinct(), SERIES, ["timestamp", "value", "batch_id"], norm)
+    r = group_consecutive(raw.distinct(), SERIES, "timestamp", ["timestamp", "value", "batch_id"], norm, differs, "run_id")
     return (
         r.where(~F.isnan("value"))
         .groupBy(*SERIES, "run_id")
@@ -236,13 +233,11 @@ def stuck_sensor_runs(raw: DataFrame, min_run: int = 10) -> DataFrame:
 def device_location_history(raw: DataFrame) -> DataFrame:
     """Room stays per device as validity intervals [valid_from, valid_to)."""
     rows = raw.where(F.col("location").isNotNull()).select("device_id", "timestamp", "location").distinct()
-    order = ["timestamp", "location"]
-    w = Window.partitionBy("device_id").orderBy(*order)
-    staged = rows.withColumn("_prev", F.lag("location").over(w))
-    stays = staged.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("location")))
-    ws = Window.partitionBy("device_id").orderBy("timestamp", "location")
-    return stays.select("device_id", F.col("timestamp").alias("valid_from"), "location",
-                        F.lead("timestamp").over(ws).alias("valid_to"))
+    stays = (group_consecutive(rows, ["device_id"], "timestamp", ["timestamp"], F.col("location"), differs, "stay")
+             .select("device_id", F.col("stay.timestamp").alias("valid_from"), F.col("stay._value").alias("location"))
+             .distinct())
+    return next_time(stays, ["device_id"], "valid_from", ["valid_from", "location"], "valid_to").select(
+        "device_id", "valid_from", "location", "valid_to")
 
 
 def ewma_smoothing(raw: DataFrame, alpha: float = 0.3) -> DataFrame:
@@ -259,8 +254,8 @@ def ewma_smoothing(raw: DataFrame, alpha: float = 0.3) -> DataFrame:
     """
     a = 1.0 - alpha
     rows = raw.where(~F.isnan("value")).distinct()
-    w = Window.partitionBy(*SERIES).orderBy("timestamp", "batch_id", "value", "location", "battery_level")
-    numbered = rows.select(*SERIES, "timestamp", "value", (F.row_number().over(w) - 1).alias("_n"))
+    order = ["timestamp", "batch_id", "value", "location", "battery_level"]
+    numbered = number_rows(rows, SERIES, "timestamp", order, "_n").select(*SERIES, "timestamp", "value", "_n")
     if a <= 0.0:
         return numbered.select(*SERIES, "timestamp", "value", F.col("value").alias("smoothed_value"))
     block = max(1, min(10**9, int(-357.0 / math.log(a)))) if a < 1.0 else 10**9

@@ -6,10 +6,11 @@ their key and payload are equal byte for byte, with null equal to null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json_fields as J
+from ..session import materialize
 from . import stats
 from .decode import parse_messages, valid_readings
 from .ordered import previous_running_max
@@ -86,7 +87,8 @@ def schema_field_inventory(messages: DataFrame) -> DataFrame:
     """
     p = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
     q = F.try_parse_json(F.concat(F.lit('{"k":'), F.col("payload"), F.lit("}")))
-    parsed = messages.select("seq", "payload", p.alias("_arr"), q.alias("_mem"))
+    # The generator keeps the filter below from repeating the parse.
+    parsed = messages.select(F.inline(F.array(F.struct("seq", "payload", p.alias("_arr"), q.alias("_mem")))))
     ok = (F.col("_arr").isNotNull() & F.col("_mem").isNotNull()
           & F.try_variant_get("_arr", "$[1]", "variant").isNull()
           & F.col("payload").rlike(r"^\s*\{"))
@@ -139,13 +141,16 @@ def data_quality_daily(messages: DataFrame) -> DataFrame:
         (F.col("message_count") - F.coalesce("_firsts", F.lit(0))).alias("repeated_count"))
 
 
-def readings_with_watermark(messages: DataFrame, delay_seconds: float = 5.0) -> DataFrame:
+def readings_with_watermark(messages: DataFrame, delay_seconds: float = 5.0,
+                            columns: tuple[str, ...] = ("*",)) -> DataFrame:
     """Valid readings with the watermark in force when each arrived.
 
     The watermark before a reading is the greatest timestamp among valid
-    readings that arrived earlier, minus the delay (NULL for the first).
+    readings that arrived earlier, minus the delay (NULL for the first). The
+    named ``columns`` of the decoded readings are written out once and then scanned
+    twice; they include seq, ingest_time and timestamp.
     """
-    r = _readings_with_arrival(messages)
+    r = materialize(_readings_with_arrival(messages).select(*columns), "readings")
     withmax = previous_running_max(r, "timestamp", ["ingest_time", "seq"], F.date_trunc("minute", "ingest_time"))
     delay_us = int(round(delay_seconds * 1_000_000))
     return withmax.withColumn("watermark", F.timestamp_micros(F.unix_micros("prev_max") - F.lit(delay_us))).drop("prev_max")
@@ -153,7 +158,9 @@ def readings_with_watermark(messages: DataFrame, delay_seconds: float = 5.0) ->
 
 def late_readings_report(messages: DataFrame, delay_seconds: float = 5.0) -> DataFrame:
     """Readings whose one-minute window had closed when they arrived."""
-    r = readings_with_watermark(messages, delay_seconds).withColumn("window_start", F.date_trunc("minute", "timestamp"))
+    needed = ("seq", "ingest_time", "device_id", "sensor_type", "timestamp")
+    r = readings_with_watermark(messages, delay_seconds, needed).withColumn(
+        "window_start", F.date_trunc("minute", "timestamp"))
     window_end = F.col("window_start") + F.expr("INTERVAL 1 MINUTE")
     return r.where(window_end <= F.col("watermark")).select(
         "seq", "device_id", "sensor_type", "timestamp", "window_start", "watermark")
@@ -174,6 +181,6 @@ def heavy_devices(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """
     r = _readings_with_arrival(messages).withColumn("day", F.to_date("ingest_time"))
     per_device = r.groupBy("day", "device_id").agg(F.count(F.lit(1)).alias("estimated_count"))
-    per_day = per_device.groupBy("day").agg(F.sum("estimated_count").alias("_n"))
-    return per_device.join(per_day, "day").where(
+    of_day = F.sum("estimated_count").over(Window.partitionBy("day"))
+    return per_device.withColumn("_n", of_day).where(
         F.col("estimated_count") >= F.lit(share) * F.col("_n")).select("day", "device_id", "estimated_count")

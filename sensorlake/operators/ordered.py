@@ -6,10 +6,16 @@ bucketed by arrival minute instead. Each bucket's maximum goes into a small
 table whose size grows with time span, not data volume. A prefix maximum
 over that table is joined back and combined with a running maximum inside
 each bucket.
+
+Scans along one series work the same way, since a single series may hold a large
+share of all rows: windows are partitioned by series and hour, and a table with one
+row per series and hour carries what an hour needs to know about its neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,37 +43,63 @@ def previous_running_max(df: DataFrame, value: str, order: list[str], bucket: Co
     )
 
 
-def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
-               order: list[str] | None = None, out: str = "session_id") -> DataFrame:
-    """Number gap-separated sessions per key: a new one starts when the previous
-    row (in ``order``) is ``gap_seconds`` or more earlier. Ids are the start time
-    in micros, unique within a key.
+def group_consecutive(df: DataFrame, keys: list[str], ts: str, order: list[str], value: Column,
+                      breaks: Callable[[Column, Column], Column], out: str) -> DataFrame:
+    """Add ``out``, which names the group of consecutive rows that a row belongs to.
+
+    Rows of a key are taken in ``order``, which starts with the time ``ts``. A new
+    group starts where ``breaks(previous, current)`` holds for the ``value`` of
+    adjacent rows. ``out`` is a struct of the order columns of the group's first row
+    and ``_value``; it is unique within a key.
     """
-    order = order or [ts]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev = F.lag(ts).over(w)
+    at = df.withColumn("_hour", F.date_trunc("hour", ts)).withColumn("_value", value)
+    at = at.withColumn("_at", F.struct(*order, "_value"))
+    hour = Window.partitionBy(*keys, "_hour").orderBy(*order, "_value")
+    # The first row of an hour is judged later, from the hour before.
+    starts = (F.row_number().over(hour) > 1) & breaks(F.lag("_value").over(hour), F.col("_value"))
+    marked = (at.withColumn("_start", F.when(starts, F.col("_at")))
+              .withColumn("_inner", F.last("_start", ignorenulls=True).over(
+                  hour.rowsBetween(Window.unboundedPreceding, 0))))
+    hours = Window.partitionBy(*keys).orderBy("_hour")
+    edges = (marked.groupBy(*keys, "_hour")
+             .agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.max("_start").alias("_latest"))
+             .withColumn("_before", F.lag("_last").over(hours))
+             .withColumn("_opening", F.when(F.col("_before").isNull() | breaks(
+                 F.col("_before._value"), F.col("_first._value")), F.col("_first"))))
+    carried = edges.select(*keys, "_hour", F.coalesce(
+        "_opening", F.last(F.coalesce("_latest", "_opening"), ignorenulls=True).over(
+            hours.rowsBetween(Window.unboundedPreceding, -1))).alias("_carried"))
+    return (marked.join(carried, [*keys, "_hour"]).withColumn(out, F.coalesce("_inner", "_carried"))
+            .drop("_hour", "_value", "_at", "_start", "_inner", "_carried"))
+
+
+def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float, out: str = "session_id") -> DataFrame:
+    """Group rows into sessions per key: a new one starts ``gap_seconds`` or more after the previous row."""
     gap_us = int(round(gap_seconds * 1_000_000))
-    starts = prev.isNull() | ((F.unix_micros(F.col(ts)) - F.unix_micros(prev)) >= F.lit(gap_us))
-    return (
-        df.withColumn("_start", F.when(starts, F.unix_micros(F.col(ts))))
-        .withColumn(out, F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_start")
-    )
+    return group_consecutive(df, keys, ts, [ts], F.unix_micros(ts), lambda prev, now: now - prev >= gap_us, out)
 
 
-def runs_of_equal(df: DataFrame, keys: list[str], order: list[str], value: Column,
-                  out: str = "run_id") -> DataFrame:
-    """Number maximal runs of consecutive rows (in ``order``) with equal ``value``.
+def differs(prev: Column, now: Column) -> Column:
+    """Whether two adjacent values differ; null equals nothing."""
+    return prev.isNull() | now.isNull() | (prev != now)
 
-    ``value`` should already be normalised for equality (NULL never equals).
-    The run id is the row number of the run's first row within its key.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    staged = df.withColumn("_v", value).withColumn("_rn", F.row_number().over(w))
-    prev = F.lag("_v").over(w)
-    starts = prev.isNull() | F.col("_v").isNull() | (prev != F.col("_v"))
-    return (
-        staged.withColumn("_start", F.when(starts, F.col("_rn")))
-        .withColumn(out, F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_start", "_v", "_rn")
-    )
+
+def number_rows(df: DataFrame, keys: list[str], ts: str, order: list[str], out: str) -> DataFrame:
+    """Number the rows of each key from 0 in ``order``, which starts with the time ``ts``."""
+    staged = df.withColumn("_hour", F.date_trunc("hour", ts))
+    before = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = staged.groupBy(*keys, "_hour").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *keys, "_hour", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy(*keys, "_hour").orderBy(*order)) - 1
+    return (staged.withColumn("_place", inside).join(offsets, [*keys, "_hour"])
+            .withColumn(out, F.col("_offset") + F.col("_place")).drop("_hour", "_place", "_offset"))
+
+
+def next_time(df: DataFrame, keys: list[str], ts: str, order: list[str], out: str) -> DataFrame:
+    """Add ``out``: the time ``ts`` of the key's next row in ``order``, null for the last."""
+    staged = df.withColumn("_hour", F.date_trunc("hour", ts))
+    following = staged.groupBy(*keys, "_hour").agg(F.min(ts).alias("_first")).select(
+        *keys, "_hour", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_hour")).alias("_following"))
+    inside = F.lead(ts).over(Window.partitionBy(*keys, "_hour").orderBy(*order))
+    return (staged.withColumn("_next", inside).join(following, [*keys, "_hour"])
+            .withColumn(out, F.coalesce("_next", "_following")).drop("_hour", "_next", "_following"))

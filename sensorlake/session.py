@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +18,7 @@ _SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # JSON objects may repeat a key; the last one counts
 }
 
 
@@ -53,3 +54,10 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     if (spark.sparkContext.master or "").startswith("local[") and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that several branches use one evaluation."""
+    path = f"{new_job_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -88,7 +88,7 @@ def test_rejects(spark, payload, reason):
 
 @pytest.mark.parametrize("raw,expected", [
     ('"12.5"', 12.5), ("true", 1.0), ("false", 0.0), ('"abc"', 0.0), ("[1]", 0.0), ('{"a":1}', 0.0),
-    ('""', 0.0), ('"true"', 0.0)])
+    ('""', 0.0), ('"true"', 0.0), ('"12.5d"', 0.0), ('"0x1p3"', 0.0), ('"1.5e1"', 15.0)])
 def test_value_coercion(spark, raw, expected):
     row, reason = one(spark, replace("value", raw))
     assert reason is None and row.value == expected
@@ -120,6 +120,20 @@ def test_text_coercion(spark):
     assert row.location == "café\t1"
 
 
+@pytest.mark.parametrize("raw,expected", [
+    ("1.0", "1.0"), ("-1.50E+2", "-1.50E+2"), ("12345678901234567890.10", "12345678901234567890.10"),
+    ('{"a": 1.50, "b" :[1e2, "x 7, \\" 8"]}', '{"a":1.50,"b":[1e2,"x 7, \\" 8"]}')])
+def test_number_text_stays_as_sent(spark, raw, expected):
+    row, reason = one(spark, replace("location", raw))
+    assert reason is None and row.location == expected
+
+
+def test_repeated_key_takes_last_value(spark):
+    prepare(spark)
+    row, reason = one(spark, '{"device_id": "first", ' + replace("device_id", '"last"')[1:])
+    assert reason is None and row.device_id == "last"
+
+
 def test_wide_message(spark):
     prepare(spark)
     wide = '{"sensor_id":"s1","temperature":21.5,"humidity":45.0,"timestamp":1704067200000}'

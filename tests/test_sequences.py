@@ -15,6 +15,7 @@ from sensorlake.operators import archive as A
 from sensorlake.operators import dedup as D
 from sensorlake.operators import stats
 from sensorlake.session import prepare
+from sensorlake.sources import tables as T
 
 T0 = dt.datetime(2026, 2, 2, 0, 0, 0)
 RAW_DDL = ("device_id string, sensor_type string, value double, timestamp timestamp, location string, "
@@ -148,3 +149,27 @@ def test_quantiles_within_rank_bounds(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= (0 if n < 100 else 0.01 * n)
+
+
+def test_groups_continue_across_hours(spark):
+    prepare(spark)
+    start = dt.datetime(2026, 1, 1, 0, 59, 30)
+    # One reading every 20 seconds for three hours, then one ten minutes later.
+    times = [start + dt.timedelta(seconds=20 * i) for i in range(540)]
+    times.append(times[-1] + dt.timedelta(minutes=10))
+    rows = [("d", "t", 5.0, t, "hall", 90.0, 0) for t in times]
+    df = spark.createDataFrame(rows, RAW_DDL)
+    bursts = sorted((r.session_start, r.reading_count) for r in A.burst_sessions(df, 30).collect())
+    assert bursts == [(times[0], 540), (times[-1], 1)]
+    run, = A.stuck_sensor_runs(df).collect()
+    assert (run.run_start, run.run_end, run.run_length) == (times[0], times[-1], 541)
+    stay, = A.device_location_history(df).collect()
+    assert (stay.valid_from, stay.location, stay.valid_to) == (times[0], "hall", None)
+
+
+def test_series_scans_never_gather_a_whole_series(spark, sf0001, capsys):
+    archive = T.raw_readings(spark, sf0001)
+    A.burst_sessions(archive).explain()
+    plan = capsys.readouterr().out
+    raw_windows = [line for line in plan.splitlines() if "Window [" in line and "row_number()" in line]
+    assert raw_windows and all("_hour" in line.split("], [")[1] for line in raw_windows)
