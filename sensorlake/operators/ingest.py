@@ -13,7 +13,7 @@ from ..functions import json_fields as J
 from ..session import materialize
 from . import stats
 from .decode import parse_messages, valid_readings
-from .ordered import previous_running_max
+from .ordered import previous_running_max, time_buckets
 
 MESSAGE_COLUMNS = ["seq", "topic_partition", "msg_key", "payload", "ingest_time"]
 
@@ -151,7 +151,7 @@ def readings_with_watermark(messages: DataFrame, delay_seconds: float = 5.0,
     twice; they include seq, ingest_time and timestamp.
     """
     r = materialize(_readings_with_arrival(messages).select(*columns), "readings")
-    withmax = previous_running_max(r, "timestamp", ["ingest_time", "seq"], F.date_trunc("minute", "ingest_time"))
+    withmax = previous_running_max(r, "timestamp", ["ingest_time", "seq"], time_buckets(r, "ingest_time"))
     delay_us = int(round(delay_seconds * 1_000_000))
     return withmax.withColumn("watermark", F.timestamp_micros(F.unix_micros("prev_max") - F.lit(delay_us))).drop("prev_max")
 

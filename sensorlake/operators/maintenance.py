@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sinks.versioned_table import PartitionedTable
 from .dedup import dedup_minute_aggregates
 
@@ -62,7 +63,7 @@ def upsert(table: PartitionedTable, rows: DataFrame, keys: list[str], time_col:
     """Insert ``rows``, replacing stored rows with the same key; only touched dates are rewritten."""
     version = table.version()
     parts = table.partitions(version)
-    rows = rows.withColumn(table.partition_col, F.to_date(time_col))
+    rows = materialize(rows.withColumn(table.partition_col, F.to_date(time_col)), "upsert")
     touched = sorted({str(r[0]) for r in rows.select(table.partition_col).distinct().collect()})
     existing_dates = [d for d in touched if d in parts]
     merged = rows

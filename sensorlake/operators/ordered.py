@@ -2,7 +2,7 @@
 
 A global running maximum in arrival order must not be one unpartitioned
 window over all rows, which would put everything in a single task. Rows are
-bucketed by arrival minute instead. Each bucket's maximum goes into a small
+bucketed by arrival time instead. Each bucket's maximum goes into a small
 table whose size grows with time span, not data volume. A prefix maximum
 over that table is joined back and combined with a running maximum inside
 each bucket.
@@ -20,6 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def time_buckets(df: DataFrame, ts: str, buckets: int = 4096) -> Column:
+    """Bucket numbers that cut the time between the first and last ``ts`` of ``df`` into equal parts.
+
+    A batch of a few seconds is spread over as many buckets as one of a year.
+    """
+    first, last = df.agg(F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
+    if first is None:
+        return F.lit(0)
+    return F.floor((F.unix_micros(ts) - F.lit(first)) / F.lit((last - first) // buckets + 1))
+
+
 def previous_running_max(df: DataFrame, value: str, order: list[str], bucket: Column,
                          out: str = "prev_max") -> DataFrame:
     """Add ``out``: the greatest ``value`` over all rows strictly earlier in ``order``.
@@ -29,7 +40,7 @@ def previous_running_max(df: DataFrame, value: str, order: list[str], bucket: Co
     """
     staged = df.withColumn("_bucket", bucket)
     per_bucket = staged.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
-    # The bucket table has one row per arrival minute, so one ordered window is cheap.
+    # The bucket table is small, so one ordered window is cheap.
     before = per_bucket.select(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),

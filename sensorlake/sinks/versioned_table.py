@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+ROWS_PER_FILE = 2_000_000
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -80,21 +83,21 @@ class PartitionedTable:
         return new_version
 
     # data --------------------------------------------------------------
-    def write_partitions(self, df: DataFrame, sort_cols: list[str], files_per_date: int = 1) -> dict[str, str]:
+    def write_partitions(self, df: DataFrame, sort_cols: list[str], rows_per_file: int = ROWS_PER_FILE) -> dict[str, str]:
         """Write ``df`` (which carries the partition column) into fresh folders.
 
         Rows are range-partitioned on the date and the sort columns, so each
-        date lands in a few files, each sorted by the sort columns; Parquet
+        date lands in files of about ``rows_per_file`` rows, each sorted by the sort columns; Parquet
         min/max statistics then let range reads skip data.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         self._written_schema = df.schema.json()
-        dates = [r[0] for r in df.select(self.partition_col).distinct().collect()]
-        n = max(1, len(dates) * files_per_date)
+        rows_of = dict(map(tuple, df.groupBy(self.partition_col).count().collect()))
+        n = max(1, len(rows_of), -(-sum(rows_of.values()) // rows_per_file))
         (df.repartitionByRange(n, self.partition_col, *sort_cols)
          .sortWithinPartitions(self.partition_col, *sort_cols)
          .write.mode("overwrite").partitionBy(self.partition_col).parquet(folder))
-        return {str(d): f"{folder}/{self.partition_col}={d}" for d in dates}
+        return {str(d): f"{folder}/{self.partition_col}={d}" for d in rows_of}
 
     def read(self, dates: list[str] | None = None, version: int | None = None) -> DataFrame:
         """Read the current version; ``dates`` limits the scan to those partitions.

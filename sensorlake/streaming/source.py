@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ..config import TopicSettings
 from ..schemas import SENSOR_MESSAGES
 
 MESSAGE_COLUMNS = [f.name for f in SENSOR_MESSAGES.fields]
@@ -68,20 +69,18 @@ def message_position(partition: Column, offset: Column) -> Column:
     return F.shiftleft(partition.cast("bigint"), 44) + offset
 
 
-def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
-                       options: dict | None = None) -> DataFrame:
+def kafka_topic_stream(spark: SparkSession, settings: TopicSettings, options: dict | None = None) -> DataFrame:
     """Read the topic from Kafka as (seq, topic_partition, msg_key, payload, ingest_time).
 
     ``seq`` joins the partition and the offset within it, so that it is unique in the
     topic; the broker's append time is the ingest time. Requires the spark-sql-kafka package on the classpath.
     """
     reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+              .option("kafka.bootstrap.servers", settings.bootstrap_servers)
+              .option("subscribe", settings.topic)
+              .option("startingOffsets", settings.starting_offsets))
+    if settings.max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", settings.max_offsets_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(

@@ -75,3 +75,22 @@ def test_forecast_follows_a_trend_and_accepts_one_hour(spark):
     trend = models.forecast_next_hour(_minutes(spark, "id / 60D")).first()
     assert abs(trend.forecast_mean - 24.7) < 2
     assert abs(models.forecast_next_hour(_minutes(spark, "20.0D").limit(30)).first().forecast_mean - 20.2) < 0.1
+
+
+def test_short_batch_is_spread_over_buckets(spark):
+    from pyspark.sql import functions as F
+    from sensorlake.operators.ordered import time_buckets
+    batch = spark.range(5000).select(F.timestamp_micros(F.col("id") * 1000).alias("ingest_time"))  # five seconds
+    buckets = batch.groupBy(time_buckets(batch, "ingest_time")).count().agg(F.count("*"), F.max("count")).first()
+    assert buckets[0] > 1000 and buckets[1] < 10
+
+
+@pytest.mark.parametrize("wrong", [
+    {"BOOTSTRAP_SERVERS": "broker"}, {"NAME": "no spaces"}, {"NAME": ""}, {"STARTING_OFFSETS": "newest"},
+    {"MAX_OFFSETS_PER_TRIGGER": "-1"}])
+def test_topic_settings_are_checked(wrong):
+    from sensorlake.config import TopicSettings
+    good = {"BOOTSTRAP_SERVERS": "a:9092,b:9092", "NAME": "sensor-data"}
+    assert TopicSettings.from_mapping(good, prefix="").topic == "sensor-data"
+    with pytest.raises(ValueError):
+        TopicSettings.from_mapping({**good, **wrong}, prefix="")

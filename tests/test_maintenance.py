@@ -73,3 +73,11 @@ def test_console_line_shows_every_column(spark, sf0001):
     line = format_row(rows.first())
     for col in rows.columns:
         assert f"{col}=" in line
+
+
+def test_large_date_is_written_as_several_sorted_files(spark, sf0001):
+    t = PartitionedTable(spark, tempfile.mkdtemp(prefix="table-") + "/raw")
+    day = T.raw_readings(spark, sf0001).withColumn("event_date", F.lit("2026-02-02").cast("date"))
+    t.commit(t.write_partitions(day, M.RAW_SORT, rows_per_file=200), t.version())
+    assert len(t.read().inputFiles()) >= day.count() // 200
+    assert t.read().count() == day.count()
