@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import stats
-from .anomalies import label_anomalies
+from .anomalies import label_anomalies, out_of_range
 from .dedup import dedup_aggregates_by_window
 from .ordered import differs, group_consecutive, next_time, number_rows, sessionize
 
@@ -133,9 +133,14 @@ def silent_devices(raw: DataFrame, as_of: str, silence_seconds: int = 6 * 3600)
         "device_id", "last_seen", F.floor(silent_us / F.lit(1_000_000)).cast("bigint").alias("silent_seconds"))
 
 
+def normalized_name(name: str) -> Column:
+    """A name in lower case, without white space (of all Unicode) around it."""
+    return F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))
+
+
 def near_duplicate_device_ids(raw: DataFrame) -> DataFrame:
     """Device ids that collide after trimming white space and lower-casing."""
-    norm = F.lower(F.regexp_replace("device_id", r"^\s+|\s+$", ""))
+    norm = normalized_name("device_id")
     per_id = raw.distinct().groupBy("device_id").agg(F.count(F.lit(1)).alias("reading_count")) \
         .withColumn("normalized_id", norm)
     w = Window.partitionBy("normalized_id")
@@ -400,3 +405,37 @@ def latest_anomalies(anomalies: DataFrame, n: int = 10) -> DataFrame:
             .orderBy(F.desc("anomaly_time"), "device_id", "sensor_type", "sensor_value", "threshold_min",
                      "threshold_max", "anomaly_reason").limit(n))
 
+
+def room_peer_deviation(raw: DataFrame, lowest: float = 0.0, highest: float = 100.0) -> DataFrame:
+    """How far each device's hourly mean lies from the mean of the other devices in its room.
+
+    Every peer weighs the same, however often it reports. Readings without a
+    room, NaN and values out of range are left out, and so are devices alone in
+    their room and hour. Rooms are totalled by an aggregate and joined back, so
+    that no room's devices have to meet in one task.
+    """
+    normal = raw.where((F.col("location") != "") & ~F.isnan("value") & ~out_of_range(F.col("value"), lowest, highest))
+    room = ["location", "sensor_type", "hour_start"]
+    devices = (normal.distinct().groupBy("location", "sensor_type", F.date_trunc("hour", "timestamp").alias("hour_start"),
+                                         "device_id").agg(F.avg("value").alias("device_mean")))
+    rooms = devices.groupBy(*room).agg((F.count("*") - 1).alias("peer_count"), F.sum("device_mean").alias("total")).where(
+        "peer_count > 0")
+    return (devices.join(rooms, room)
+            .withColumn("peer_mean", (F.col("total") - F.col("device_mean")) / F.col("peer_count"))
+            .select(*room, "device_id", "device_mean", "peer_count", "peer_mean",
+                    (F.col("device_mean") - F.col("peer_mean")).alias("deviation")))
+
+
+def unified_history(*readings: DataFrame) -> DataFrame:
+    """One row per distinct reading of all inputs, with ``copies``, the number of rows it stands for.
+
+    Device and sensor names are normalised, so that spellings of one device are
+    one series; times are in whole seconds. Null equals null and NaN equals NaN.
+    """
+    columns = ["device_id", "sensor_type", "value", "timestamp", "location", "battery_level"]
+    every = readings[0].select(*columns)
+    for more in readings[1:]:
+        every = every.unionByName(more.select(*columns))
+    return (every.withColumns({"device_id": normalized_name("device_id"), "sensor_type": normalized_name("sensor_type"),
+                               "timestamp": F.date_trunc("second", "timestamp")})
+            .groupBy(*columns).agg(F.count("*").alias("copies")))

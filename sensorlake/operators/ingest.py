@@ -6,13 +6,14 @@ their key and payload are equal byte for byte, with null equal to null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json_fields as J
 from ..session import materialize
 from . import stats
-from .decode import parse_messages, valid_readings
+from .anomalies import out_of_range
+from .decode import READING_FIELDS, parse_messages, valid_readings
 from .ordered import previous_running_max, time_buckets
 
 MESSAGE_COLUMNS = ["seq", "topic_partition", "msg_key", "payload", "ingest_time"]
@@ -63,12 +64,17 @@ def ingest_lag_stats(messages: DataFrame, delay_ms: int = 5000) -> DataFrame:
     )
 
 
+def skew_kind(skew_us: Column, ahead_seconds: int = 60, behind_seconds: int = 7 * 86400) -> Column:
+    """'ahead' or 'behind' for a device clock that far from broker time, else null."""
+    return (F.when(skew_us > F.lit(ahead_seconds * 1_000_000), F.lit("ahead"))
+            .when(-skew_us > F.lit(behind_seconds * 1_000_000), F.lit("behind")))
+
+
 def clock_skew_readings(messages: DataFrame, ahead_seconds: int = 60, behind_seconds: int = 7 * 86400) -> DataFrame:
     """Readings whose device clock is far ahead of, or far behind, broker time."""
     r = _readings_with_arrival(messages).withColumn(
         "_skew_us", F.unix_micros("timestamp") - F.unix_micros("ingest_time"))
-    kind = (F.when(F.col("_skew_us") > F.lit(ahead_seconds * 1_000_000), F.lit("ahead"))
-            .when(-F.col("_skew_us") > F.lit(behind_seconds * 1_000_000), F.lit("behind")))
+    kind = skew_kind(F.col("_skew_us"), ahead_seconds, behind_seconds)
     return r.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
         "seq", "device_id", "timestamp", "ingest_time", "kind",
         F.expr("_skew_us div 1000000").alias("skew_seconds"))
@@ -184,3 +190,49 @@ def heavy_devices(messages: DataFrame, share: float = 0.01) -> DataFrame:
     of_day = F.sum("estimated_count").over(Window.partitionBy("day"))
     return per_device.withColumn("_n", of_day).where(
         F.col("estimated_count") >= F.lit(share) * F.col("_n")).select("day", "device_id", "estimated_count")
+
+
+def device_health(messages: DataFrame) -> DataFrame:
+    """Daily health score of each device, from rejects, clock skew, anomalies and battery drain.
+
+    A rejected message belongs to the device that its key names. The score is 1
+    for a device without any trouble and falls with each measure: a device whose
+    messages are all rejected, all skewed or all out of range, or whose battery
+    loses ten points an hour, scores 0.5 for that alone.
+    """
+    valid = F.col("reason").isNull()
+    skewed = skew_kind(F.unix_micros("timestamp") - F.unix_micros("ingest_time")).isNotNull()
+    parsed = parse_messages(messages).select(
+        F.when(valid, F.col("device_id")).otherwise(F.col("msg_key")).alias("device_id"),
+        F.to_date("ingest_time").alias("day"), valid.alias("valid"), (valid & skewed).alias("skewed"),
+        (valid & out_of_range(F.col("value"), 0.0, 100.0)).alias("anomalous"),
+        F.when(valid & ~skewed & (F.col("battery_level") != 0) & ~F.isnan("battery_level"), F.col("battery_level")).alias("battery"),
+        # Hours since the day began keep the sums of the slope well conditioned.
+        ((F.unix_micros("timestamp") - F.unix_micros(F.date_trunc("day", "ingest_time"))) / 3.6e9).alias("hour"))
+    hour = F.when(F.col("battery").isNotNull(), F.col("hour"))
+    daily = parsed.groupBy("device_id", "day").agg(
+        F.count("*").alias("message_count"), F.count_if("valid").alias("valid"), F.count_if("skewed").alias("skewed"),
+        F.count_if("anomalous").alias("anomalous"),
+        F.when(F.min(hour) < F.max(hour), -F.regr_slope("battery", "hour")).alias("drain_per_hour"))
+    readings = F.nullif("valid", F.lit(0))
+    measured = daily.select(
+        "device_id", "day", "message_count", (1 - F.col("valid") / F.col("message_count")).alias("reject_share"),
+        (F.col("skewed") / readings).alias("skew_share"), (F.col("anomalous") / readings).alias("anomaly_share"),
+        "drain_per_hour")
+    trouble = sum((F.greatest(F.coalesce(name, F.lit(0.0)), F.lit(0.0)) / scale for name, scale in (
+        ("reject_share", 1), ("skew_share", 1), ("anomaly_share", 1), ("drain_per_hour", 10))), F.lit(0.0))
+    return measured.withColumn("health_score", 1 / (1 + trouble))
+
+
+def all_readings(messages: DataFrame) -> DataFrame:
+    """The readings of current and of older wide-format messages, from one parse of each payload."""
+    def reading(*values):
+        return F.struct(*[v.alias(name) for name, v in zip(READING_FIELDS, values)])
+
+    def wide(kind):
+        return reading(F.col("sensor_id"), F.lit(kind), F.col(kind), F.col("timestamp"), F.lit(None).cast("string"), F.lit(0.0))
+
+    current = F.array(reading(*map(F.col, READING_FIELDS)))
+    older = F.filter(F.array(wide("temperature"), wide("humidity")), lambda r: r["value"].isNotNull())
+    return parse_messages(messages, wide=True).select(F.inline(
+        F.when(F.col("reason").isNull(), current).when(F.col("is_wide") & F.col("timestamp").isNotNull(), older)))

@@ -317,6 +317,23 @@ def reconcile_aggregates_with_archive(spark: SparkSession, root: str) -> DataFra
     return A.reconcile_aggregates_with_archive(T.minute_aggregates(spark, root), T.raw_readings(spark, root))
 
 
+def room_peer_deviation(spark: SparkSession, root: str) -> DataFrame:
+    return A.room_peer_deviation(T.raw_readings(spark, root))
+
+
+ROOM_PEER_DEVIATION_SQL = """
+with d as (select distinct * from raw_readings
+           where location <> '' and not (isnan(value) or value::varchar ilike '%nan') and value between 0 and 100),
+m as (select location, sensor_type, date_trunc('hour', "timestamp") as hour_start, device_id, avg(value) as device_mean
+      from d group by all)
+select a.location, a.sensor_type, a.hour_start, a.device_id, a.device_mean, count(*) as peer_count,
+       avg(b.device_mean) as peer_mean, a.device_mean - avg(b.device_mean) as deviation
+from m a join m b on a.location = b.location and a.sensor_type = b.sensor_type and a.hour_start = b.hour_start
+                     and a.device_id <> b.device_id
+group by a.location, a.sensor_type, a.hour_start, a.device_id, a.device_mean
+"""
+
+
 def changepoint_detection(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import models
     return models.changepoints(T.minute_aggregates(spark, root))

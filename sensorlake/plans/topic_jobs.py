@@ -90,3 +90,7 @@ def late_readings_report(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_devices(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     return I.heavy_devices(T.sensor_messages(spark, root), share)
+
+
+def device_health_score(spark: SparkSession, root: str) -> DataFrame:
+    return I.device_health(T.sensor_messages(spark, root))
