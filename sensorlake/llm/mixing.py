@@ -78,6 +78,8 @@ def mix_plan(sized: DataFrame, settings: MixSettings = MixSettings()) -> DataFra
 
     ``sized`` has doc_id, source, size and key. A source whose documents have no
     words gets target 0. Documents with equal keys (repeated rows) are taken together.
+    The plan is written out: its file size tells Spark whether it can be broadcast,
+    so that documents need not be shuffled by source.
     """
     sized = sized.withColumn("key_range", _key_range())
     budget = (source_targets(sized, settings)
@@ -100,8 +102,9 @@ def mix_plan(sized: DataFrame, settings: MixSettings = MixSettings()) -> DataFra
             .withColumn("middle", F.col("full") + F.sum("size").over(order) - F.col("size") / 2)
             .where(F.col("middle") <= F.col("extra"))
             .groupBy(F.col("source").alias("last_source")).agg(F.max("key").alias("last")))
-    return (ends_in.join(last, F.col("source").eqNullSafe(F.col("last_source")), "left")
+    plan = (ends_in.join(last, F.col("source").eqNullSafe(F.col("last_source")), "left")
             .select(F.col("source").alias("plan_source"), "source_size", "target", "epochs", "end_range", "last"))
+    return materialize(plan, "mix-plan")
 
 
 def _key_range() -> Column:
