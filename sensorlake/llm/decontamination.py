@@ -157,4 +157,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"), "text")
     # The text's hash serves as id, so that repeated or missing document ids do no harm.
     found = find_benchmark_items(keyed.select(F.col("text_hash").alias("doc_id"), "text"), benchmark)
-    return keyed.join(found.select(F.col("doc_id").alias("text_hash")).distinct(), "text_hash", "left_anti").select("row.*")
+    # Written out, the hits have a known size: few are broadcast, and the documents stay where they are.
+    hits = materialize(found.select(F.col("doc_id").alias("text_hash")).distinct(), "contaminated")
+    return keyed.join(hits, "text_hash", "left_anti").select("row.*")
