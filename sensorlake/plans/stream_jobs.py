@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import new_job_dir, prepare
 from ..sources import tables as T
 from ..streaming import native_jobs as N
+from ..streaming.hourly_rollup import read_hours, update_hours
 from ..streaming.ingest_job import OUTPUTS, read_output, run_ingest
 from ..streaming.source import file_topic_stream, land_topic
 
@@ -39,6 +40,17 @@ def stream_minute_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return read_output(spark, out, "aggregates").select(*AGGREGATE_COLUMNS)
 
 
+def stream_window_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly statistics that each micro-batch updates with the minute windows it closed."""
+    prepare(spark)
+    work = new_job_dir(spark, "rollup")
+    out = f"{work}/out"
+    land_topic(T.sensor_messages(spark, root), f"{work}/landing", SEGMENTS)
+    run_ingest(spark, file_topic_stream(spark, f"{work}/landing"), out, outputs=("aggregates",),
+               after_batch=lambda batch_id: update_hours(spark, out, batch_id))
+    return read_hours(spark, out).select(*AGGREGATE_COLUMNS)
+
+
 def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = _ingest(spark, root, outputs=("anomalies",), print_anomalies=True)
     return read_output(spark, out, "anomalies").select(
