@@ -8,6 +8,8 @@ returns what the sinks hold afterwards. In production the same jobs run over
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ..sources import tables as T
 from ..streaming import native_jobs as N
 from ..streaming.hourly_rollup import read_hours, update_hours
 from ..streaming.ingest_job import OUTPUTS, read_output, run_ingest
+from ..streaming.live_tables import TIME_COLUMNS, LiveTable
 from ..streaming.source import file_topic_stream, land_topic
 
 SEGMENTS = 4
@@ -97,6 +100,27 @@ def stream_checkpoint_restart(spark: SparkSession, root: str, segments: int = 6)
     return read_output(spark, out, "aggregates").select(*AGGREGATE_COLUMNS)
 
 
+LIVE_AS_OF = "2026-03-08 00:00:00"
+
+
+def maintain_live_tables(spark: SparkSession, root: str, as_of: str = LIVE_AS_OF, ttl_seconds: int = 86400) -> DataFrame:
+    """Ingest half of the topic, expire and compact the tables, go on ingesting, maintain again, and report."""
+    prepare(spark)
+    work = new_job_dir(spark, "live")
+    landing, out = f"{work}/landing", f"{work}/out"
+    messages = T.sensor_messages(spark, root)
+    expire_until = dt.datetime.fromisoformat(as_of) - dt.timedelta(seconds=ttl_seconds)
+    tables = [LiveTable(spark, out, name) for name in TIME_COLUMNS]
+    bounds = None
+    for first, last in ((0, SEGMENTS // 2), (SEGMENTS // 2, SEGMENTS)):
+        bounds = land_topic(messages, landing, SEGMENTS, first, last, bounds)
+        run_ingest(spark, file_topic_stream(spark, landing), out, outputs=tuple(TIME_COLUMNS))
+        for table in tables:
+            table.maintain(expire_until if table.name == "raw_readings" else None)
+    reports = [table.daily_report() for table in tables]
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
 def stream_sliding_stats(spark: SparkSession, root: str) -> DataFrame:
     out = _ingest(spark, root, outputs=("sliding",))
     return read_output(spark, out, "sliding").select(

@@ -54,6 +54,10 @@ class PartitionedTable:
     def partitions(self, version: int | None = None) -> dict[str, str]:
         return self._manifest(self.version() if version is None else version).get("partitions", {})
 
+    def through_batch(self, version: int) -> int:
+        """The last streamed batch that this version holds; -1 for none."""
+        return self._manifest(version).get("through_batch", -1)
+
     def _manifest(self, version: int) -> dict:
         if version < 0:
             return {}
@@ -67,7 +71,7 @@ class PartitionedTable:
             stream.close()
         return json.loads(text)
 
-    def commit(self, partitions: dict[str, str], expected_version: int) -> int:
+    def commit(self, partitions: dict[str, str], expected_version: int, through_batch: int = -1) -> int:
         """Publish a new version; fails if another writer published first."""
         new_version = expected_version + 1
         fs, final = _fs(self.spark, f"{self._manifest_dir()}/{new_version:09d}.json")
@@ -75,7 +79,8 @@ class PartitionedTable:
         schema = self._written_schema or self._manifest(expected_version).get("schema")
         out = fs.create(tmp, False)
         try:
-            out.write(bytearray(json.dumps({"partitions": partitions, "schema": schema}, sort_keys=True).encode("utf-8")))
+            out.write(bytearray(json.dumps(
+                {"partitions": partitions, "schema": schema, "through_batch": through_batch}, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
         if fs.exists(final) or not fs.rename(tmp, final):
