@@ -3,15 +3,15 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, all other words lower case. Windows of five template words are
 looked up in a hash table of the benchmark's windows. A document holds an item if
-it holds at least 0.8 of the item's windows in one alignment, if the values in
-the placeholders correspond one to one, and if at least half of the aligned words
-agree literally.
+one passage of it holds at least 0.8 of the item's windows in their order, also
+with words inserted or dropped between them, if the values in the placeholders
+correspond one to one, and if at least half of the aligned words agree literally.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -61,6 +61,59 @@ def _with_values(tokens: list[str], values: list[str]) -> list[str]:
     return [next(rest) if t in (NUMBER, UNIT, NAME) else t for t in tokens]
 
 
+def _passages(windows: set[tuple[int, int]], length: int, least: float) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Passages with at least ``least`` of an item's windows in order, the fullest first.
+
+    ``windows`` has (shift, start) of each window found: its place in the text less that in the item, and the latter.
+    Between two windows of a passage, up to half the item's ``length`` may be inserted. Yields the number of windows
+    and the aligned (item word, text word) positions.
+    """
+    runs: list[list[int]] = []
+    for shift, start in sorted(windows):
+        if runs and runs[-1][0] == shift and runs[-1][2] == start:
+            runs[-1][2] += 1
+        else:
+            runs.append([shift, start, start + 1])
+    runs.sort(key=lambda run: (run[0] + run[1], run[1]))
+    # Per run, the best chain that ends in it: windows, drift (negative), run before, first window used.
+    chains: list[tuple[int, int, int, int]] = []
+    for at, (shift, start, end) in enumerate(runs):
+        best = (end - start, 0, -1, start)
+        for before in range(at - 1, -1, -1):
+            other, first, last = runs[before]
+            if shift + start - other - first > 2 * length:
+                break
+            begin = max(start, last, last + other - shift)
+            if begin < end and 2 * abs(shift - other) <= length:
+                count, drift = chains[before][:2]
+                best = max(best, (count + end - begin, drift - abs(shift - other), before, begin))
+        chains.append(best)
+    for at in sorted((k for k, chain in enumerate(chains) if chain[0] >= least), key=lambda k: chains[k][:2], reverse=True):
+        count, parts = chains[at][0], []
+        while at >= 0:
+            parts.append((runs[at][0], chains[at][3], runs[at][2]))
+            at = chains[at][2]
+        aligned: list[tuple[int, int]] = []
+        for shift, start, end in reversed(parts):
+            word, place = aligned[-1] if aligned else (-1, -1)
+            aligned += [(k, k + shift) for k in range(max(start, word + 1, place + 1 - shift), min(end + WINDOW - 1, length))]
+        yield count, aligned
+
+
+def _one_to_one(pattern: list[str], original: list[str], tokens: list[str], surface: list[str],
+                aligned: list[tuple[int, int]]) -> bool:
+    """Whether the item's values and the text's correspond one to one. Names that differ in their number of words are left out."""
+    slots = set()
+    for k, j in aligned:
+        kind = pattern[k]
+        if kind == NAME and any((pattern[k + d:k + d + 1] == [NAME]) != (tokens[j + d:j + d + 1] == [NAME])
+                                for d in (-1, 1) if k + d >= 0 and j + d >= 0):
+            continue
+        if kind in (NUMBER, UNIT, NAME):
+            slots.add((kind, original[k], surface[j]))
+    return len(slots) == len({s[:2] for s in slots}) == len({(s[0], s[2]) for s in slots})
+
+
 class BenchmarkIndex:
     """Hash table of the template windows of some benchmark items."""
 
@@ -82,29 +135,32 @@ class BenchmarkIndex:
     def find(self, text: str) -> Iterator[tuple[int, float, bool]]:
         """(item_id, coverage, reworded) of every item that ``text`` holds."""
         tokens, values = template(text)
+        hits: dict[int, set[tuple[int, int]]] = defaultdict(set)
         if len(tokens) < WINDOW:
-            hits = [(at, 0, 0) for at in self.short.get(tuple(tokens), ())]
+            for at in self.short.get(tuple(tokens), ()):
+                hits[at].add((0, 0))
         else:
             table = self.windows
             grams = zip(tokens, tokens[1:], tokens[2:], tokens[3:], tokens[4:])
-            hits = [(at, place - start, start) for place, gram in enumerate(grams) if gram in table
-                    for at, start in table[gram]]
-        if not hits:
-            return
-        surface = _with_values(tokens, values)
+            for place, gram in enumerate(grams):
+                if gram in table:
+                    for at, start in table[gram]:
+                        hits[at].add((place - start, start))
+        surface = None
         found: dict[int, tuple[float, bool]] = {}
-        for (at, shift), windows in Counter((at, shift) for at, shift, _ in hits).items():
+        for at, windows in hits.items():
             _, pattern, original = self.items[at]
-            coverage = windows / max(1, len(pattern) - WINDOW + 1)
-            if coverage < MIN_COVERAGE or coverage <= found.get(at, (0.0,))[0]:
+            total = max(1, len(pattern) - WINDOW + 1)
+            if len(windows) < MIN_COVERAGE * total or len({start for _, start in windows}) < MIN_COVERAGE * total:
                 continue
-            pairs = [(original[k], surface[k + shift], pattern[k]) for k in range(len(pattern))
-                     if 0 <= k + shift < len(tokens) and pattern[k] == tokens[k + shift]]
-            slots = {(kind, a, b) for a, b, kind in pairs if kind in (NUMBER, UNIT, NAME)}
-            consistent = len(slots) == len({s[:2] for s in slots}) == len({(s[0], s[2]) for s in slots})
-            literal = sum(a == b for a, b, _ in pairs) / max(1, len(pairs))
-            if consistent and literal >= MIN_LITERAL:
-                found[at] = (coverage, literal < 1)
+            surface = surface or _with_values(tokens, values)
+            for count, aligned in _passages(windows, len(pattern), MIN_COVERAGE * total):
+                coverage = count / total
+                if at in found and (coverage < found[at][0] or not found[at][1]):
+                    break
+                literal = sum(original[k] == surface[j] for k, j in aligned) / len(aligned)
+                if literal >= MIN_LITERAL and _one_to_one(pattern, original, tokens, surface, aligned):
+                    found[at] = (coverage, literal < 1)
         best: dict[int, tuple[float, bool]] = {}
         for at, (coverage, reworded) in found.items():
             item_id = self.items[at][0]

@@ -83,6 +83,23 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert decontamination.find_benchmark_items(docs, items.limit(0)).isEmpty()
 
 
+def _found(item, text):
+    return [(item_id, reworded) for item_id, _, reworded in decontamination.BenchmarkIndex([(1, item)]).find(text)]
+
+
+def test_benchmark_items_with_words_inserted_or_dropped_are_found():
+    # Made-up words and a made-up question.
+    words = [a + b + "o" for a in "bdfgklmn" for b in "aeiou"]
+    item = " ".join(words)
+    longer, shorter = words[:20] + ["really"] + words[20:], words[:20] + words[21:]
+    for text in (longer, shorter, words[:20] + ["one", "more", "remark"] + words[20:]):
+        assert _found(item, " ".join(["before", *text, "after"])) == [(1, False)]
+    assert not _found(item, " ".join(words[:20] + ["other"] * 200 + words[20:]))
+    assert not _found(item, " ".join(words[20:] + words[:20]))
+    question = "the train leaves from Boston at 9 and travels 60 km per hour for 3 hours before it stops to rest"
+    assert _found(question, question.replace("Boston", "New York").replace("60", "75")) == [(1, True)]
+
+
 def test_pipeline_stages(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     ids = {r.doc_id for r in docs.collect()}
