@@ -4,8 +4,9 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders, all other words lower case. Windows of five template words are
 looked up in a hash table of the benchmark's windows. A document holds an item if
 one passage of it holds at least 0.8 of the item's windows in their order, also
-with words inserted or dropped between them, if the values in the placeholders
-correspond one to one, and if at least half of the aligned words agree literally.
+with words inserted or dropped between them. If at least 0.8 of the item's words
+are there literally, that is enough. Otherwise the values in the placeholders must
+correspond one to one, and at least half of the aligned words agree literally.
 """
 
 from __future__ import annotations
@@ -158,9 +159,10 @@ class BenchmarkIndex:
                 coverage = count / total
                 if at in found and (coverage < found[at][0] or not found[at][1]):
                     break
-                literal = sum(original[k] == surface[j] for k, j in aligned) / len(aligned)
-                if literal >= MIN_LITERAL and _one_to_one(pattern, original, tokens, surface, aligned):
-                    found[at] = (coverage, literal < 1)
+                same = sum(original[k] == surface[j] for k, j in aligned)
+                if same >= MIN_COVERAGE * len(pattern) or (
+                        same >= MIN_LITERAL * len(aligned) and _one_to_one(pattern, original, tokens, surface, aligned)):
+                    found[at] = (coverage, same < len(aligned))
         best: dict[int, tuple[float, bool]] = {}
         for at, (coverage, reworded) in found.items():
             item_id = self.items[at][0]

@@ -76,10 +76,10 @@ def test_benchmark_items_are_found_also_reworded(spark):
              item.replace("9", "60")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.item_id): r.reworded for r in decontamination.find_benchmark_items(docs, items).collect()}
-    assert found == {(2, 1): False, (3, 1): False, (4, 1): True, (6, 2): False, (8, 1): False}
+    assert found == {(2, 1): False, (3, 1): False, (4, 1): True, (6, 2): False, (8, 1): False, (9, 1): True}
     parts = decontamination.find_benchmark_items(docs, items, pass_bytes=40).collect()
     assert {(r.doc_id, r.item_id) for r in parts} == set(found)
-    assert [r.doc_id for r in decontamination.remove_contaminated(docs, items).orderBy("doc_id").collect()] == [0, 1, 5, 7, 9]
+    assert [r.doc_id for r in decontamination.remove_contaminated(docs, items).orderBy("doc_id").collect()] == [0, 1, 5, 7]
     assert decontamination.find_benchmark_items(docs, items.limit(0)).isEmpty()
 
 
@@ -100,6 +100,14 @@ def test_benchmark_items_with_words_inserted_or_dropped_are_found():
     assert _found(question, question.replace("Boston", "New York").replace("60", "75")) == [(1, True)]
 
 
+def test_values_must_correspond_unless_nearly_all_words_are_the_same():
+    # Made-up questions.
+    item = "Add 4 and 7 and 9 and 4 and 5 and 8 now"
+    assert _found(item, "Add 3 and 6 and 2 and 3 and 1 and 9 now") == [(1, True)]
+    assert not _found(item, "Add 3 and 6 and 6 and 2 and 1 and 9 now")
+    assert _found(item, item.replace("7", "9")) == [(1, True)]
+
+
 def test_pipeline_stages(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     ids = {r.doc_id for r in docs.collect()}
