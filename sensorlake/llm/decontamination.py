@@ -7,6 +7,9 @@ one passage of it holds at least 0.8 of the item's windows in their order, also
 with words inserted or dropped between them. If at least 0.8 of the item's words
 are there literally, that is enough. Otherwise the values in the placeholders must
 correspond one to one, and at least half of the aligned words agree literally.
+
+Capitals tell names inside a sentence. A capitalised word that opens one may be a
+name or not, so windows with such a word are looked up both ways.
 """
 
 from __future__ import annotations
@@ -30,22 +33,37 @@ PASS_BYTES = 16 << 20
 UNITS = ("km", "m", "cm", "mm", "miles", "mile", "feet", "ft", "inches", "kg", "g", "mg", "pounds", "lb", "tons",
          "liters", "litres", "l", "ml", "hours", "hour", "minutes", "minute", "seconds", "second", "days", "day",
          "weeks", "months", "years", "dollars", "euros", "cents", "percent", "degrees", "kmh", "mph", "watts", "volts")
-_SLOT = re.compile(r"(\d+(?:[.,:]\d+)*)(?:[ -]?((?i:" + "|".join(UNITS) + r"))\b)?|(?<=[^\W\d_] )[A-ZÀ-ÞΑ-ΩА-Я][^\W\d_A-ZÀ-ÞΑ-ΩА-Я]\w*")
-_TOKEN = re.compile(r"[^\W\d_]+|[\x01-\x03]")
-_CONTROL = str.maketrans("\x01\x02\x03", "   ")
-NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
+#: Words that often open a sentence and are no names.
+OPENERS = frozenset("""a about after all also although am an and any are as assume at because before both but by calculate can compute
+could did do does during each every finally find first for from given had has have he her here his how however i if in is it its
+just let many may might more most my next no not now of on once one or our over second she should since so some suppose that the
+their then there therefore these they this those though three thus to two under until was we were what when where which while who
+whose why will with without would yes yet you your""".split())
+_SLOT = re.compile(r"(\d+(?:[.,:]\d+)*)(?:[ -]?((?i:" + "|".join(UNITS) + r"))\b)?|(?<=[^\W\d_] )[A-ZÀ-ÞΑ-ΩА-Я][^\W\d_A-ZÀ-ÞΑ-ΩА-Я]\w*"
+                   r"|(?<!\w)([A-ZÀ-ÞΑ-ΩА-Я][^\W\d_A-ZÀ-ÞΑ-ΩА-Я][^\W\d_]*)(?!\w)")
+_TOKEN = re.compile(r"[^\W\d_]+|[\x01-\x04]")
+_CONTROL = str.maketrans("\x01\x02\x03\x04", "    ")
+_HAS_CONTROL = re.compile("[\x01-\x04]")
+NUMBER, UNIT, NAME, OPENING = "\x01", "\x02", "\x03", "\x04"
 
 RESULT = "doc_id long, item_id long, coverage double, reworded boolean"
 
 
-def template(text: str) -> tuple[list[str], list[str]]:
-    """Template words of ``text``, and the values behind the placeholders in order."""
+def template(text: str) -> tuple[list[str], list[str], list[int], list[str]]:
+    """Template words of ``text``, the same with opening words as names, their positions, and the values of all placeholders."""
     values: list[str] = []
+    openings: list[str] = []
 
     def slot(match: re.Match) -> str:
-        number, unit = match.group(1, 2)
+        number, unit, opening = match.group(1, 2, 3)
         if number is None:
-            values.append(match.group().lower())
+            word = match.group().lower()
+            if opening and word in OPENERS:
+                return word
+            values.append(word)
+            if opening:
+                openings.append(word)
+                return OPENING
             return NAME
         values.append(number)
         if unit:
@@ -53,8 +71,16 @@ def template(text: str) -> tuple[list[str], list[str]]:
             return f" {NUMBER} {UNIT} "
         return f" {NUMBER} "
 
-    marked = _SLOT.sub(slot, text.translate(_CONTROL) if "\x01" in text or "\x02" in text or "\x03" in text else text)
-    return _TOKEN.findall(marked.lower()), values
+    marked = _SLOT.sub(slot, text.translate(_CONTROL) if _HAS_CONTROL.search(text) else text)
+    tokens = _TOKEN.findall(marked.lower())
+    if not openings:
+        return tokens, tokens, [], values
+    named, places, at = list(tokens), [], -1
+    for word in openings:
+        at = tokens.index(OPENING, at + 1)
+        tokens[at], named[at] = word, NAME
+        places.append(at)
+    return tokens, named, places, values
 
 
 def _with_values(tokens: list[str], values: list[str]) -> list[str]:
@@ -110,7 +136,7 @@ def _one_to_one(pattern: list[str], original: list[str], tokens: list[str], surf
         if kind == NAME and any((pattern[k + d:k + d + 1] == [NAME]) != (tokens[j + d:j + d + 1] == [NAME])
                                 for d in (-1, 1) if k + d >= 0 and j + d >= 0):
             continue
-        if kind in (NUMBER, UNIT, NAME):
+        if kind in (NUMBER, UNIT, NAME) and tokens[j] == kind:
             slots.add((kind, original[k], surface[j]))
     return len(slots) == len({s[:2] for s in slots}) == len({(s[0], s[2]) for s in slots})
 
@@ -125,17 +151,18 @@ class BenchmarkIndex:
         # In texts all in capitals or lower case names can't be told, so items are also held without name placeholders.
         forms = [(item_id, form) for item_id, text in items for form in dict.fromkeys((text or "", (text or "").lower()))]
         for at, (item_id, text) in enumerate(forms):
-            tokens, values = template(text)
-            self.items.append((item_id, tokens, _with_values(tokens, values)))
+            tokens, named, _, values = template(text)
+            self.items.append((item_id, named, _with_values(named, values)))
             if 0 < len(tokens) < WINDOW:
                 self.short[tuple(tokens)].append(at)
             for start in range(len(tokens) - WINDOW + 1):
-                self.windows[tuple(tokens[start:start + WINDOW])].append((at, start))
+                for gram in {tuple(tokens[start:start + WINDOW]), tuple(named[start:start + WINDOW])}:
+                    self.windows[gram].append((at, start))
         self.windows, self.short = dict(self.windows), dict(self.short)
 
     def find(self, text: str) -> Iterator[tuple[int, float, bool]]:
         """(item_id, coverage, reworded) of every item that ``text`` holds."""
-        tokens, values = template(text)
+        tokens, named, openings, values = template(text)
         hits: dict[int, set[tuple[int, int]]] = defaultdict(set)
         if len(tokens) < WINDOW:
             for at in self.short.get(tuple(tokens), ()):
@@ -147,6 +174,12 @@ class BenchmarkIndex:
                 if gram in table:
                     for at, start in table[gram]:
                         hits[at].add((place - start, start))
+            done = 0
+            for opening in openings:
+                for place in range(max(done, opening - WINDOW + 1), min(opening, len(tokens) - WINDOW) + 1):
+                    for at, start in table.get(tuple(named[place:place + WINDOW]), ()):
+                        hits[at].add((place - start, start))
+                done = opening + 1
         surface = None
         found: dict[int, tuple[float, bool]] = {}
         for at, windows in hits.items():
@@ -154,14 +187,14 @@ class BenchmarkIndex:
             total = max(1, len(pattern) - WINDOW + 1)
             if len(windows) < MIN_COVERAGE * total or len({start for _, start in windows}) < MIN_COVERAGE * total:
                 continue
-            surface = surface or _with_values(tokens, values)
+            surface = surface or _with_values(named, values)
             for count, aligned in _passages(windows, len(pattern), MIN_COVERAGE * total):
                 coverage = count / total
                 if at in found and (coverage < found[at][0] or not found[at][1]):
                     break
                 same = sum(original[k] == surface[j] for k, j in aligned)
                 if same >= MIN_COVERAGE * len(pattern) or (
-                        same >= MIN_LITERAL * len(aligned) and _one_to_one(pattern, original, tokens, surface, aligned)):
+                        same >= MIN_LITERAL * len(aligned) and _one_to_one(pattern, original, named, surface, aligned)):
                     found[at] = (coverage, same < len(aligned))
         best: dict[int, tuple[float, bool]] = {}
         for at, (coverage, reworded) in found.items():

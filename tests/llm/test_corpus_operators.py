@@ -108,6 +108,16 @@ def test_values_must_correspond_unless_nearly_all_words_are_the_same():
     assert _found(item, item.replace("7", "9")) == [(1, True)]
 
 
+def test_names_that_open_a_sentence_may_change():
+    # Made-up questions.
+    item = "Anna has 12 apples and gives 5 of them to a friend. Anna then buys 7 more. How many apples does Anna have now?"
+    assert _found(item, f"Question: {item.replace('Anna', 'Ben').replace('12', '30')} Answer: 32") == [(1, True)]
+    item = "Anna has 12 apples and gives 5 of them to a friend. Anna then buys 7 more. How many apples are there?"
+    assert _found(item, item.replace("Anna", "Ben")) == [(1, True)]
+    assert _found(item, f"How Many Apples. {item} Apples and Friend Anna.") == [(1, False)]
+    assert _found(item, item.lower()) == _found(item, item.upper()) == [(1, False)]
+
+
 def test_pipeline_stages(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     ids = {r.doc_id for r in docs.collect()}
