@@ -41,6 +41,13 @@ _ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement banner sponsor s
 notice notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar side footer header masthead
 toolbar comment comments respond replies disqus share sharing social related recommended newsletter subscribe signup login search
 widget pagination pager skip""".split())
+#: Of these, words for parts whose articles are not the page's own, such as comments and teasers.
+_FOREIGN_WORDS = frozenset("""ad ads advert adverts advertisement sponsor sponsored promo promotion comment comments respond replies
+disqus related recommended widget""".split())
+#: Last words of compound names that tell nothing of the content: ``share-buttons`` is about sharing, ``share-price`` about a price.
+_PLAIN_HEADS = frozenset("""area article articles bar block body bottom box btn button buttons card cards container content count counts form
+grid header icon icons inner item items label left link links list message meta module news panel placeholder post posts reading right row
+section slot stories story text title tools top unit wrap wrapper""".split())
 
 
 class Slots:
@@ -78,6 +85,14 @@ class Slots:
             self.pieces.append((path, page[at:]))
 
 
+def _is_about_aside(role: str) -> bool:
+    """Whether a compound name inside an article is, by its head word, about something other than main text."""
+    words = re.split(r"[_-]+", role)
+    while len(words) > 1 and (words[-1] in _PLAIN_HEADS or not words[-1].isalpha()):
+        words.pop()
+    return words[-1] in _ASIDE_WORDS and words[-1] != "header"
+
+
 @lru_cache(maxsize=100_000)
 def is_aside(path: str) -> bool:
     """Whether some section on the path is, by its tag or role, not main text.
@@ -90,14 +105,37 @@ def is_aside(path: str) -> bool:
         name, _, roles = section.partition(".")
         if name in _ASIDE_TAGS or name == "header" and not inside_article:
             return True
-        own = {word for role in roles.split() if not role.startswith(("with-", "has-", "no-"))
-               for word in re.split(r"[_-]+", role)} - ({"header"} if inside_article else set())
-        if name not in ("html", "body", "main", "article") and _ASIDE_WORDS & own:
+        own = [role for role in roles.split() if not role.startswith(("with-", "has-", "no-"))]
+        if name not in ("html", "body", "main", "article") and (
+                any(map(_is_about_aside, own)) if inside_article else any(_ASIDE_WORDS & set(re.split(r"[_-]+", r)) for r in own)):
             return True
         inside_article |= name in ("article", "main")
     return False
 
 
+@lru_cache(maxsize=100_000)
+def _wrapped(path: str) -> str | None:
+    """The path from its article or main element on, if what lies around that can wrap a whole page."""
+    sections = path.split("/")[1:]
+    names = [section.partition(".")[0] for section in sections]
+    at = names.index("main") if "main" in names else names.index("article") if "article" in names else None
+    if at is None:
+        return None
+    around = {word for section in sections[:at] if not section.startswith(("html", "body")) for role in section.partition(".")[2].split()
+              if not role.startswith(("with-", "has-", "no-")) for word in re.split(r"[_-]+", role)}
+    if names[at] == "article" and (_FOREIGN_WORDS & around or _ASIDE_TAGS - {"form"} & set(names[:at]) or "header" in names[:at]):
+        return None
+    return "/" + "/".join(sections[at:])
+
+
+def _unwrapped(slots: Slots) -> list[tuple[str, str]]:
+    """The pieces with paths that begin below a section around the whole page: one that holds its header, menu or footer."""
+    around = {path.rpartition("/")[0] for path in slots.paths if re.search(r"/(header|nav|footer)(\.[^/]*)?$", path)}
+    around = {path for path in around if is_aside(path) and not _ASIDE_TAGS - {"form"} & {s.partition(".")[0] for s in path.split("/")}}
+    outer = min(around, key=len, default=None)
+    return [] if outer is None else [(path[len(outer):], text) for path, text in slots.pieces if f"{path}/".startswith(f"{outer}/")]
+
+
 def _clean(text: str) -> str:
     return " ".join((html.unescape(text) if "&" in text else text).split())
 
@@ -144,13 +182,21 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, article, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "article", "fixed"))):
             slots = Slots(page)
+            constant = set(fixed or ())
             main = [(path, text) for path, text in slots.pieces if not is_aside(path)]
             inside = [text for path, text in main if re.search(r"/(article|main)\b", path)]
-            if article is not False and any(text.strip() for text in inside):
-                texts.append(_clean("".join(inside)))
-            else:
-                constant = set(fixed or ())
-                texts.append(_clean("".join(text for path, text in main if path not in constant)))
+            if any(text.strip() for text in inside):
+                texts.append(_clean("".join(inside if article is not False else [t for path, t in main if path not in constant])))
+                continue
+            text = _clean("".join(text for path, text in main if path not in constant))
+            # No article in plain sight: it may lie in a form or a layout element around the page.
+            parts = [(below, piece) for path, piece in slots.pieces if (below := _wrapped(path)) and not is_aside(below)]
+            wrapped = _clean("".join(piece for _, piece in parts))
+            if len(wrapped) > len(text) or wrapped and any(below.startswith("/main") for below, _ in parts):
+                text = wrapped
+            elif not text:
+                text = _clean("".join(piece for below, piece in _unwrapped(slots) if not is_aside(below)))
+            texts.append(text)
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 

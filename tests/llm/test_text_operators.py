@@ -181,6 +181,24 @@ def test_main_text_leaves_the_template_out(spark):
     assert found[5].text == "Story 5" and found[9].text == "" and found[10].text == "just text"
 
 
+def _main_texts(spark, pages):
+    rows = [(k, f"http://{host}.example/{k}", page) for k, (host, page) in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_main_text_inside_wrapping_sections(spark):
+    # Made-up pages.
+    inner = "<header>Site</header><nav>Home</nav>{}<footer>End</footer>"
+    article = inner.format("<article>Story <div class='share-price'>12 euros</div><div class='share-buttons'>Post it</div></article>")
+    plain = inner.format("<div>Story</div>")
+    comments = "<body><div>Story</div><section class=comments><article>A much longer remark</article></section></body>"
+    pages = [f"<body><form>{article}</form></body>", f"<body><div class='sidebar-first'>{article}</div></body>",
+             f"<body><div class='header-fixed'>{article}</div></body>", f"<body>{article}</body>", f"<body><form>{plain}</form></body>",
+             comments, "<body><form><div>Name</div></form></body>"]
+    assert _main_texts(spark, [(f"h{k}", page) for k, page in enumerate(pages)]) == ["Story 12 euros"] * 4 + ["Story", "Story", ""]
+
+
 def _base(text):
     def luhn(digits):
         return sum(int(c) if k % 2 == 0 else (2 * int(c) - 9 if c > "4" else 2 * int(c)) for k, c in enumerate(reversed(digits))) % 10 == 0
