@@ -1,13 +1,10 @@
 """Extract the main text of web pages by deducing each site's template.
 
-A site's pages come from a template that wraps changing content. Elements of the
-template occur alike on all its pages: for every element path of a host, the counts
-on each page form an occurrence vector, kept as a sum of hashes. Paths with equal
-vectors form an equivalence class; classes whose paths occur once on most pages are
-the template's frame, and what lies between them are its slots. Slots are judged once
-per host: by their role (menu, footer, advert and so on), by the frame having an
-article, and by their text being the same on every page. A page then yields the text
-of the remaining slots.
+A site's pages come from a template that wraps changing content. Element paths that
+occur once on most pages of a host are the template's frame, and the text in them its
+slots. Slots are judged by their role (menu, footer, advert and so on), by the frame
+having an article, and by their text being the same on pages with different contents.
+A page then yields the text of the remaining slots.
 """
 
 from __future__ import annotations
@@ -34,6 +31,8 @@ _SECTIONS = frozenset("""html head title body nav header footer aside main artic
 button select svg noscript template iframe""".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+#: Different page contents that must share a text before it counts as the template's.
+VARIETY = 3
 #: Elements that never hold main text.
 _ASIDE_TAGS = frozenset("head title nav footer aside form menu dialog button select svg noscript template iframe".split())
 #: Words in class, id or role that mark a part as something other than main text.
@@ -141,40 +140,47 @@ def _clean(text: str) -> str:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and path: the count's share of the occurrence vector, and a hash of the text."""
+    """Per host and path in a batch: pages, the most occurrences on one, least and greatest text hash, and some page contents.
+
+    Contents are hashes of all text that is not aside. ``VARIETY`` of them are enough to tell whether there are so many.
+    """
     for batch in batches:
-        rows = []
-        for host, page_id, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_key", "html"))):
+        found: dict[tuple[str, str], list] = {}
+        for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
             slots, counts, texts = Slots(page), defaultdict(int), defaultdict(list)
             for path in slots.paths:
                 counts[path] += 1
             for path, text in slots.pieces:
                 texts[path].append(text)
+            content = xxhash.xxh3_64_intdigest(_clean("".join(text for path, text in slots.pieces if not is_aside(path)))) >> 1
             for path, n in counts.items():
-                vector = xxhash.xxh3_64_intdigest(f"{page_id} {n}") >> 24
                 text = xxhash.xxh3_64_intdigest(_clean("".join(texts[path]))) >> 1 if path in texts else 0
-                rows.append((host, path, vector, n, text))
-        columns = list(zip(*rows)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            columns, (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))], ["host", "path", "vector", "n", "text"])
+                known = found.setdefault((host, path), [0, 0, text, text, set()])
+                known[:4] = known[0] + 1, max(known[1], n), min(known[2], text), max(known[3], text)
+                if len(known[4]) < VARIETY:
+                    known[4].add(content)
+        rows = [(*key, *known[:4], list(known[4])) for key, known in found.items()]
+        columns = list(zip(*rows)) or [()] * 7
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
+            pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
+            ["host", "path", "seen", "most", "least", "greatest", "contents"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per host: whether its frame has an ``article``, and the ``fixed`` paths, whose text never changes.
 
-    ``pages`` has host, page_key and html.
+    ``pages`` has host and html. Text counts as fixed only if pages of at least ``VARIETY`` different contents have it:
+    copies of one page share its story too.
     """
     on_pages = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    paths = (pages.mapInArrow(_occurrences, "host string, path string, vector long, n long, text long")
+    paths = (pages.mapInArrow(_occurrences, "host string, path string, seen long, most long, least long, greatest long, contents array<long>")
              .groupBy("host", "path").agg(
-        F.sum("vector").alias("vector"), F.count("*").alias("seen"), F.max("n").alias("most"),
-        (F.min("text") == F.max("text")).alias("same_text")))
-    classes = paths.groupBy("host", "vector", "seen", "most").agg(F.collect_list(F.struct("path", "same_text")).alias("members"))
-    frame = (classes.join(on_pages, "host").where("most = 1 and 2 * seen > pages")
-             .select("host", "pages", F.explode("members").alias("m")))
+        F.sum("seen").alias("seen"), F.max("most").alias("most"), (F.min("least") == F.max("greatest")).alias("same_text"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("contents")))).alias("contents")))
+    frame = paths.join(on_pages, "host").where("most = 1 and 2 * seen > pages")
     return frame.groupBy("host").agg(
-        F.max(F.col("m.path").rlike("/(article|main)(\\.[^/]*)?$")).alias("article"),
-        F.collect_list(F.when(F.col("m.same_text") & (F.col("pages") >= 3), F.col("m.path"))).alias("fixed"))
+        F.max(F.col("path").rlike("/(article|main)(\\.[^/]*)?$")).alias("article"),
+        F.collect_list(F.when(F.col("same_text") & (F.col("contents") >= VARIETY), F.col("path"))).alias("fixed"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +215,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", F.coalesce(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit("")).alias("host"),
                         text_or_empty("html").alias("html"))
-    templates = materialize(deduce_templates(
-        rows.select("host", F.coalesce(F.col("page_id").cast("long"), F.lit(0)).alias("page_key"), "html")), "templates")
+    templates = materialize(deduce_templates(rows.select("host", "html")), "templates")
     return (rows.join(templates, "host", "left").select("page_id", "url", "html", "article", "fixed")
             .mapInArrow(_extract, pages.select("page_id", "url").withColumn("text", F.lit("")).schema)
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -199,6 +199,14 @@ def test_main_text_inside_wrapping_sections(spark):
     assert _main_texts(spark, [(f"h{k}", page) for k, page in enumerate(pages)]) == ["Story 12 euros"] * 4 + ["Story", "Story", ""]
 
 
+def test_main_text_of_copied_pages_stays(spark):
+    # Made-up pages: most of the first site are copies of one story.
+    page = "<body><div class={}>{}</div><div class=box>Always the same</div></body>"
+    copies = [("a", page.format("story", "A story"))] * 4 + [("a", page.format("other", f"Text {k}")) for k in range(3)]
+    assert _main_texts(spark, copies) == ["A story"] * 4 + [f"Text {k}" for k in range(3)]
+    assert _main_texts(spark, [("b", page.format("story", "A story"))] * 4) == ["A story Always the same"] * 4
+
+
 def _base(text):
     def luhn(digits):
         return sum(int(c) if k % 2 == 0 else (2 * int(c) - 9 if c > "4" else 2 * int(c)) for k, c in enumerate(reversed(digits))) % 10 == 0
