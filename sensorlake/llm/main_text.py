@@ -26,6 +26,8 @@ _TOKENS = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S | re.I)
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NUMBERED = re.compile(r"[^\W_]*\d[^\W_]*")
+_ARTICLE = re.compile(r"/(?:article|main)(?:\.[^/]*)?$")
 #: Elements that structure a page; paths are made of these.
 _SECTIONS = frozenset("""html head title body nav header footer aside main article section div form menu dialog ul ol table figure
 button select svg noscript template iframe""".split())
@@ -49,6 +51,15 @@ grid header icon icons inner item items label left link links list message meta
 section slot stories story text title tools top unit wrap wrapper""".split())
 
 
+@lru_cache(maxsize=100_000)
+def _section(name: str, attributes: str) -> str:
+    """An element's part of a path: its tag, and its roles without what differs by page, such as the number in ``post-123``."""
+    if name in ("html", "body"):
+        return name
+    roles = {w for r in _ROLE.findall(attributes) for w in _NUMBERED.sub("#", "".join(r).lower().replace("/", "-")).split()}
+    return f"{name}.{' '.join(sorted(roles))}" if roles else name
+
+
 class Slots:
     """Text pieces of a page with the path of sections they lie in."""
 
@@ -76,9 +87,8 @@ class Slots:
                             break
                 continue
             if name in _SECTIONS and not match.group(4).endswith("/"):
-                roles = " ".join(sorted({w for r in _ROLE.findall(match.group(4)) for w in "".join(r).lower().split()}))
                 stack.append((name, path))
-                path = f"{path}/{name}" + (f".{roles}" if roles else "")
+                path = f"{path}/{_section(name, match.group(4))}"
                 self.paths.append(path)
         if at < len(page):
             self.pieces.append((path, page[at:]))
@@ -150,6 +160,9 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slots, counts, texts = Slots(page), defaultdict(int), defaultdict(list)
             for path in slots.paths:
                 counts[path] += 1
+                if _ARTICLE.search(path):
+                    # Also by tags alone, since an article's classes may name its topic.
+                    counts["=" + re.sub(r"\.[^/]*", "", path)] += 1
             for path, text in slots.pieces:
                 texts[path].append(text)
             content = xxhash.xxh3_64_intdigest(_clean("".join(text for path, text in slots.pieces if not is_aside(path)))) >> 1

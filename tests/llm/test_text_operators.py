@@ -207,6 +207,15 @@ def test_main_text_of_copied_pages_stays(spark):
     assert _main_texts(spark, [("b", page.format("story", "A story"))] * 4) == ["A story Always the same"] * 4
 
 
+def test_main_text_with_ids_that_differ_by_page(spark):
+    # Made-up pages.
+    page = ("<body class='postid-{0}'><div>Latest: {0}</div><article id=post-{0} class='topic-{1}'>Story {0}</article>"
+            "<div id=box-{0}>More {0}</div></body>")
+    plain = "<body class='postid-{0}'><div id=text-{0}>Story {0}</div><div id=box-{0}>Always the same</div></body>"
+    pages = [("a", page.format(k, "abcd"[k])) for k in range(4)] + [("b", plain.format(k)) for k in range(4)]
+    assert _main_texts(spark, pages) == [f"Story {k}" for k in range(4)] * 2
+
+
 def _base(text):
     def luhn(digits):
         return sum(int(c) if k % 2 == 0 else (2 * int(c) - 9 if c > "4" else 2 * int(c)) for k, c in enumerate(reversed(digits))) % 10 == 0
