@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, main_text, mixing, personal_data, quality, sharding, similarity_join, token_files, warc
+from . import decontamination, main_text, mixing, personal_data, quality, search, sharding, similarity_join, token_files, url_filter, warc
 from . import token_counts as token_count
 from .common import scratch_path, table
 
@@ -70,3 +70,13 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data and credentials in every document, as spans."""
     return personal_data.personal_data_report(table(spark, root, "documents"), personal_data.train_scorer(spark))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return search.ranked_search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block every page by its address and its site's links."""
+    return url_filter.judge_urls(table(spark, root, "pages"))
