@@ -35,24 +35,25 @@ def test_rules(spark):
 
 
 def test_scores_spread_over_links(spark):
-    # Made-up pages: b.net links to a blocked site only, c.net is linked from a trusted one as well.
+    # Made-up pages: e.net only links to a blocked site; b.net and c.net do so too, but have links from trusted ones.
     page = lambda *hosts: "".join(f"<a class=x HREF='//{h}/1'>x</a> <a href=\"https://{h}?\">y</a>" for h in hosts) + "<a href=/local>z</a>"
     pages = [(1, "http://bad.com/de/", page()), (2, "http://b.net/", page("BAD.com")), (3, "http://c.net/", page("bad.com", "d.net")),
-             (4, "http://good.org/", page("c.net", "d.net", "good.org")), (5, "http://d.net/", page("b.net")), (6, "http://bad.com/other", None)]
+             (4, "http://good.org/", page("c.net", "d.net", "good.org")), (5, "http://d.net/", page("b.net")), (6, "http://bad.com/other", None),
+             (7, "http://e.net/", page("bad.com"))]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
-    hosts = ["bad.com", "b.net", "c.net", "good.org", "d.net"]
-    links = np.zeros((5, 5))
-    for a, b in [(1, 0), (2, 0), (2, 4), (3, 2), (3, 4), (4, 1)]:
+    hosts = ["bad.com", "b.net", "c.net", "good.org", "d.net", "e.net"]
+    links = np.zeros((6, 6))
+    for a, b in [(1, 0), (2, 0), (2, 4), (3, 2), (3, 4), (4, 1), (5, 0)]:
         links[a, b] = 1
     forward, backward = links / np.maximum(1, links.sum(1, keepdims=True)), links / np.maximum(1, links.sum(0, keepdims=True))
     seeds = spark.createDataFrame([("bad.com", 0.0, 0.5), ("good.org", 1.0, 0.0)], "host string, trust double, distrust double")
     found = {r.host: (r.trust, r.distrust) for r in U.spread_scores(seeds, U.host_links(df), U.SpreadSettings(tolerance=1e-9)).collect()}
-    trust = np.linalg.solve(np.eye(5) - 0.85 * forward.T, [0, 0, 0, 1, 0])
-    distrust = np.linalg.solve(np.eye(5) - 0.85 * backward, [0.5, 0, 0, 0, 0])
+    trust = np.linalg.solve(np.eye(6) - 0.85 * forward.T, [0, 0, 0, 1, 0, 0])
+    distrust = np.linalg.solve(np.eye(6) - 0.85 * backward, [0.5, 0, 0, 0, 0, 0])
     for k, host in enumerate(hosts):
         assert found[host] == pytest.approx((trust[k], distrust[k]), abs=1e-6)
     verdicts = {r.page_id: r.verdict for r in U.judge_urls(df, settings=U.SpreadSettings(margin=0.1)).collect()}
-    unruled = {2: "b.net", 3: "c.net", 5: "d.net", 6: "bad.com"}
+    unruled = {2: "b.net", 3: "c.net", 5: "d.net", 6: "bad.com", 7: "e.net"}
     bad = {h for k, h in enumerate(hosts) if distrust[k] - trust[k] > 0.1}
     assert verdicts == {1: "block", 4: "allow", **{k: "block" if h in bad else "allow" for k, h in unruled.items()}}
-    assert bad == {"bad.com", "b.net"}
+    assert bad == {"bad.com", "e.net"}
