@@ -8,11 +8,12 @@ These are the effects the original storage engine provided implicitly
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import Scratch
 from ..sinks.versioned_table import PartitionedTable
 from .dedup import dedup_minute_aggregates
 
@@ -45,6 +46,29 @@ def expire(table: PartitionedTable, as_of: str, ttl_seconds: int = 86400, time_c
     return table.commit(keep, version)
 
 
+def add_and_expire(table: PartitionedTable, rows: DataFrame, time_col: str, sort_cols: list[str],
+                   expire_until: dt.datetime | None = None, merge: Callable[[DataFrame], DataFrame] | None = None,
+                   through_batch: int = -1) -> int:
+    """One new version with ``rows`` (which carry the partition column) added and all rows up to ``expire_until`` gone.
+
+    Only dates that get rows, and the date of ``expire_until``, are rewritten; ``merge`` then turns their
+    old and new rows into those to store. Older dates are dropped whole, later ones are kept as they are.
+    """
+    version, day = table.version(), table.partition_col
+    stored = table.partitions(version)
+    oldest = "" if expire_until is None else expire_until.date().isoformat()
+    valid = F.lit(True) if expire_until is None else F.col(time_col) > F.lit(expire_until.isoformat(sep=" ")).cast("timestamp")
+    with Scratch(table.spark) as scratch:
+        rows = scratch.write(rows.where(valid), "added-rows")
+        touched = {str(r[0]) for r in rows.select(day).distinct().collect()}
+        again = [d for d in stored if d in touched or d == oldest]
+        if again:
+            rows = table.read(again, version).where(valid).unionByName(rows)
+        written = table.write_partitions(scratch.write(merge(rows), "merged-rows") if merge else rows, sort_cols)
+    kept = {d: p for d, p in stored.items() if d not in again and d > oldest}
+    return table.commit({**kept, **written}, version, through_batch)
+
+
 def compact_aggregates(table: PartitionedTable, active_dates: set[str] | None = None) -> int:
     """Deduplicate the aggregates table and rewrite it sorted, in few files per date.
 
@@ -63,13 +87,14 @@ def upsert(table: PartitionedTable, rows: DataFrame, keys: list[str], time_col:
     """Insert ``rows``, replacing stored rows with the same key; only touched dates are rewritten."""
     version = table.version()
     parts = table.partitions(version)
-    rows = materialize(rows.withColumn(table.partition_col, F.to_date(time_col)), "upsert")
-    touched = sorted({str(r[0]) for r in rows.select(table.partition_col).distinct().collect()})
-    existing_dates = [d for d in touched if d in parts]
-    merged = rows
-    if existing_dates:
-        old = table.read(existing_dates, version)
-        merged = old.join(rows.select(*keys), keys, "left_anti").select(*rows.columns).unionByName(rows)
-    written = table.write_partitions(merged, sort_cols)
+    with Scratch(table.spark) as scratch:
+        rows = scratch.write(rows.withColumn(table.partition_col, F.to_date(time_col)), "upsert")
+        touched = sorted({str(r[0]) for r in rows.select(table.partition_col).distinct().collect()})
+        existing_dates = [d for d in touched if d in parts]
+        merged = rows
+        if existing_dates:
+            old = table.read(existing_dates, version)
+            merged = old.join(rows.select(*keys), keys, "left_anti").select(*rows.columns).unionByName(rows)
+        written = table.write_partitions(merged, sort_cols)
     keep = {d: p for d, p in parts.items() if d not in written}
     return table.commit({**keep, **written}, version)

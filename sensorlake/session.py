@@ -61,3 +61,35 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_job_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only what they made themselves in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+class Scratch:
+    """Tables in the shared folder that last as long as a ``with`` block.
+
+    For jobs that end inside the block, by writing their result elsewhere. A frame that is
+    returned and evaluated later needs :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        while self._made:
+            delete_folder(self.spark, self._made.pop())
+
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` and read it back: several branches then use one evaluation."""
+        self._made.append(new_job_dir(self.spark, name))
+        path = f"{self._made[-1]}/rows"
+        df.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

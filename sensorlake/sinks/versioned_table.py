@@ -7,8 +7,12 @@ then publishes a manifest that points the other dates at their old
 folders. Publishing is one atomic create of the next manifest file (a
 rename, which fails if another writer got there first). Readers resolve the
 latest manifest, so they see the old or the new version, never a mix.
-Superseded folders stay where they are for readers still using them; nothing
-is deleted here.
+
+Superseded folders stay where they are for readers still using them, until
+``vacuum`` gives up old versions: it removes their manifests, then every folder
+that no remaining manifest names. Only what this table object wrote itself is
+removed, which includes the leftovers of its failed changes. What other
+processes wrote, or are still writing, is never touched.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import delete_folder
 
 ROWS_PER_FILE = 2_000_000
 
@@ -38,18 +43,21 @@ class PartitionedTable:
         self.root = root.rstrip("/")
         self.partition_col = partition_col
         self._written_schema: str | None = None
+        self._own_folders: set[str] = set()
+        self._own_versions: set[int] = set()
 
     # manifests ---------------------------------------------------------
     def _manifest_dir(self) -> str:
         return f"{self.root}/_manifests"
 
-    def version(self) -> int:
+    def versions(self) -> list[int]:
+        """All versions that can still be read, oldest first."""
         fs, p = _fs(self.spark, self._manifest_dir())
-        if not fs.exists(p):
-            return -1
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        versions = [int(n.split(".")[0]) for n in names if n.endswith(".json") and n.split(".")[0].isdigit()]
-        return max(versions, default=-1)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json") and n.split(".")[0].isdigit())
+
+    def version(self) -> int:
+        return max(self.versions(), default=-1)
 
     def partitions(self, version: int | None = None) -> dict[str, str]:
         return self._manifest(self.version() if version is None else version).get("partitions", {})
@@ -84,9 +92,37 @@ class PartitionedTable:
         finally:
             out.close()
         if fs.exists(final) or not fs.rename(tmp, final):
+            fs.delete(tmp, False)
             raise RuntimeError(f"table {self.root} changed concurrently (version {new_version} exists)")
+        self._own_versions.add(new_version)
         return new_version
 
+    def vacuum(self, keep: int) -> list[str]:
+        """Give up all but the newest ``keep`` versions, free their disk space, and return the folders removed.
+
+        Readers of the remaining versions are not disturbed. Not to be called between
+        ``write_partitions`` and ``commit``: what was written then would count as a leftover.
+        """
+        if keep < 1:
+            raise ValueError("at least the newest version must stay")
+        for version in set(self.versions()[:-keep]) & self._own_versions:
+            fs, manifest = _fs(self.spark, f"{self._manifest_dir()}/{version:09d}.json")
+            fs.delete(manifest, False)
+            self._own_versions.remove(version)
+        needed = {path for version in self.versions() for path in self.partitions(version).values()}
+        removed = []
+        for folder in sorted(self._own_folders):
+            fs, p = _fs(self.spark, folder)
+            if not any(path.startswith(f"{folder}/") for path in needed):
+                self._own_folders.remove(folder)
+                removed.append(folder)
+            elif fs.exists(p):
+                parts = [f"{folder}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.isDirectory()]
+                removed += [part for part in parts if part not in needed]
+        for path in removed:
+            delete_folder(self.spark, path)
+        return removed
+
     # data --------------------------------------------------------------
     def write_partitions(self, df: DataFrame, sort_cols: list[str], rows_per_file: int = ROWS_PER_FILE) -> dict[str, str]:
         """Write ``df`` (which carries the partition column) into fresh folders.
@@ -96,6 +132,7 @@ class PartitionedTable:
         min/max statistics then let range reads skip data.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
         self._written_schema = df.schema.json()
         rows_of = dict(map(tuple, df.groupBy(self.partition_col).count().collect()))
         n = max(1, len(rows_of), -(-sum(rows_of.values()) // rows_per_file))

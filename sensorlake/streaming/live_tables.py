@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..operators import maintenance as M
 from ..sinks.versioned_table import PartitionedTable, _fs
 from .ingest_job import SERIES, IngestPaths, read_output
 
@@ -41,27 +41,17 @@ class LiveTable:
         newer = self._newer(version)
         return newer if version < 0 else self.settled.read(version=version).unionByName(newer)
 
-    def maintain(self, expire_until: dt.datetime | None = None) -> None:
-        """Take in the finished batches and drop rows up to ``expire_until``.
+    def maintain(self, expire_until: dt.datetime | None = None, keep_versions: int = 3) -> None:
+        """Take in the finished batches, drop rows up to ``expire_until``, and free the disk space of old versions.
 
         Of aggregates equal in series and event time the newest insert stays.
         Only dates with new rows, and the date of ``expire_until``, are rewritten.
         """
-        version, through = self.settled.version(), last_finished_batch(self.spark, self.root)
-        stored = self.settled.partitions(version)
-        rows = self._newer(version).where(F.col("batch_id") <= through)
-        touched = {str(r[0]) for r in rows.select("event_date").distinct().collect()}
-        oldest = "" if expire_until is None else expire_until.date().isoformat()
-        again = [d for d in stored if d in touched or d == oldest]
-        if again:
-            rows = self.settled.read(again, version).unionByName(rows)
-        if expire_until is not None:
-            rows = rows.where(F.col(self.time) > F.lit(expire_until.isoformat(sep=" ")).cast("timestamp"))
-        if self.name == "aggregates":
-            rows = _newest_inserts(rows)
-        written = self.settled.write_partitions(materialize(rows, self.name), [*SERIES, self.time])
-        kept = {d: p for d, p in stored.items() if d not in again and d > oldest}
-        self.settled.commit({**kept, **written}, version, through)
+        through = last_finished_batch(self.spark, self.root)
+        rows = self._newer(self.settled.version()).where(F.col("batch_id") <= through)
+        M.add_and_expire(self.settled, rows, self.time, [*SERIES, self.time], expire_until,
+                         _newest_inserts if self.name == "aggregates" else None, through)
+        self.settled.vacuum(keep_versions)
 
     def daily_report(self) -> DataFrame:
         """Rows, series, time span and sum of values for each date that the table still holds."""

@@ -16,6 +16,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="sensorlake-tests-")
     session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")  # tasks run in this process too; without memory they end it
+               .config("spark.sql.ui.retainedExecutions", "5")  # plans of earlier tests are not looked at again
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", scratch)
