@@ -12,10 +12,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from . import stats
 from .anomalies import label_anomalies, out_of_range
 from .dedup import dedup_aggregates_by_window
-from .ordered import differs, group_consecutive, next_time, number_rows, sessionize
+from .ordered import as_of_join, differs, group_consecutive, next_time, number_rows, sessionize
 
 SERIES = ["device_id", "sensor_type"]
 
@@ -439,3 +440,39 @@ def unified_history(*readings: DataFrame) -> DataFrame:
     return (every.withColumns({"device_id": normalized_name("device_id"), "sensor_type": normalized_name("sensor_type"),
                                "timestamp": F.date_trunc("second", "timestamp")})
             .groupBy(*columns).agg(F.count("*").alias("copies")))
+
+
+def room_incidents(anomalies: DataFrame, raw: DataFrame, gap_seconds: int = 900, lowest: float = 0.0, highest: float = 100.0) -> DataFrame:
+    """Anomalies of a room and sensor type at most ``gap_seconds`` apart, and how many of the room's devices disagree.
+
+    A room condition shows on many devices, a faulty sensor on one while the others go on measuring
+    normally. An anomaly belongs to the room where its device stood at that time. Those without a
+    known room are left out. Devices count as normal that are not part of the incident and sent a value
+    within range from ``gap_seconds`` before its start to as long after its end.
+    """
+    room, gap = ["location", "sensor_type"], gap_seconds * 1_000_000
+    stays = materialize(device_location_history(raw).select("device_id", "valid_from", "location"), "stays")
+    placed = (as_of_join(anomalies.distinct(), stays, ["device_id"], "anomaly_time", "valid_from", "stay", ["location"])
+              .select("device_id", "sensor_type", "anomaly_time", F.col("stay.location").alias("location")).where("location != ''"))
+    grouped = group_consecutive(placed, room, "anomaly_time", ["anomaly_time"], F.unix_micros("anomaly_time"),
+                                lambda prev, now: now - prev > gap, "_incident")
+    devices = materialize(grouped.groupBy(*room, F.col("_incident.anomaly_time").alias("incident_start"), "device_id").agg(
+        F.max("anomaly_time").alias("last_time"), F.count("*").alias("anomalies")), "incident-devices")
+    incidents = devices.groupBy(*room, "incident_start").agg(F.max("last_time").alias("incident_end"))
+
+    # A reading may be near the end of one incident and the start of the next, but no third one.
+    before = F.lag(F.struct("incident_start", "incident_end")).over(Window.partitionBy(*room).orderBy("incident_start"))
+    shifted = lambda c, us: F.timestamp_micros(F.unix_micros(c) + us)
+    spans = incidents.select(*room, shifted("incident_start", -gap).alias("opens"), F.struct("incident_start", "incident_end").alias("latest"),
+                             before.alias("previous"))
+    normal = raw.where((F.col("location") != "") & F.col("value").between(lowest, highest)).select(*room, "device_id", "timestamp")
+    seen = (as_of_join(normal, spans, room, "timestamp", "opens", "_span")
+            .select(*room, "device_id", "timestamp", F.explode(F.array("_span.latest", "_span.previous")).alias("_near"))
+            .where(F.col("timestamp") <= shifted("_near.incident_end", gap))
+            .select(*room, F.col("_near.incident_start").alias("incident_start"), "device_id").distinct())
+    part = F.col("anomalies") > 0
+    return (devices.unionByName(seen, allowMissingColumns=True)
+            .groupBy(*room, "incident_start", "device_id").agg(F.max("last_time").alias("last_time"), F.sum("anomalies").alias("anomalies"))
+            .groupBy(*room, "incident_start").agg(
+                F.max("last_time").alias("incident_end"), F.sum("anomalies").alias("anomaly_count"),
+                F.count(F.when(part, 1)).alias("device_count"), F.count(F.when(part.isNull(), 1)).alias("normal_device_count")))

@@ -114,3 +114,28 @@ def next_time(df: DataFrame, keys: list[str], ts: str, order: list[str], out: st
     inside = F.lead(ts).over(Window.partitionBy(*keys, "_hour").orderBy(*order))
     return (staged.withColumn("_next", inside).join(following, [*keys, "_hour"])
             .withColumn(out, F.coalesce("_next", "_following")).drop("_hour", "_next", "_following"))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str, right_ts: str, out: str,
+               right_order: list[str] | None = None) -> DataFrame:
+    """Add ``out`` to ``left``: the key's latest row of ``right`` at or before its time, as a struct; null if there is none.
+
+    Of rows with equal times the last in ``right_order`` counts. Both sides meet per key and hour, and
+    a table with one row per key and hour carries the latest row on, so a busy key spreads
+    over many tasks. Keys are compared exactly, null equalling null.
+    """
+    order = [right_ts, *(right_order or [])]
+    tail = [c for c in right.columns if c not in order]
+    ranked = F.struct(*order, *tail)
+    sides = right.select(*keys, F.col(right_ts).alias("_at"), F.lit(0).alias("_side"), ranked.alias("_right")).unionByName(
+        left.select(*keys, F.col(left_ts).alias("_at"), F.lit(1).alias("_side"), F.struct(*left.columns).alias("_left")),
+        allowMissingColumns=True).withColumn("_hour", F.date_trunc("hour", "_at"))
+    hour = Window.partitionBy(*keys, "_hour").orderBy("_at", "_side", "_right").rowsBetween(Window.unboundedPreceding, 0)
+    inside = sides.withColumn("_inside", F.last("_right", ignorenulls=True).over(hour)).where("_side = 1")
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sides.groupBy(*keys, "_hour").agg(F.max("_right").alias("_latest")).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_hour").alias("_key_hour"),
+        F.last("_latest", ignorenulls=True).over(earlier).alias("_carried"))
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return (inside.join(carried, [*same, F.col("_hour") == F.col("_key_hour")])
+            .select("_left.*", F.coalesce("_inside", "_carried").alias(out)))

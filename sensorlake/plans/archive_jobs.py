@@ -352,3 +352,40 @@ def cluster_device_profiles(spark: SparkSession, root: str) -> DataFrame:
 def learned_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import models
     return models.learned_anomaly_scores(T.raw_readings(spark, root))
+
+
+def room_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return A.room_incidents(T.anomaly_events(spark, root), T.raw_readings(spark, root))
+
+
+ROOM_INCIDENTS_SQL = """
+with readings as (select distinct device_id, "timestamp", location from raw_readings where location is not null),
+changes as (
+    select *, location is distinct from lag(location) over (partition by device_id order by "timestamp", location) as moved
+    from readings),
+stays as (
+    select device_id, location, "timestamp" as valid_from,
+           lead("timestamp") over (partition by device_id order by "timestamp", location) as valid_to
+    from changes where moved),
+placed as (
+    select s.location, a.sensor_type, a.device_id, a.anomaly_time
+    from (select distinct * from anomaly_events) a
+    join stays s on s.device_id = a.device_id and s.valid_from <= a.anomaly_time and coalesce(s.valid_to > a.anomaly_time, true)
+    where s.location != ''),
+marked as (
+    select *, case when anomaly_time - lag(anomaly_time) over w <= interval 15 minute then 0 else 1 end as opens
+    from placed window w as (partition by location, sensor_type order by anomaly_time)),
+numbered as (
+    select *, sum(opens) over (partition by location, sensor_type order by anomaly_time rows unbounded preceding) as incident
+    from marked),
+incidents as (
+    select location, sensor_type, incident, min(anomaly_time) as incident_start, max(anomaly_time) as incident_end,
+           count(*) as anomaly_count, count(distinct device_id) as device_count, list(distinct device_id) as devices
+    from numbered group by all)
+select i.location, i.sensor_type, incident_start, incident_end, anomaly_count, device_count,
+       count(distinct r.device_id) filter (not list_contains(i.devices, r.device_id)) as normal_device_count
+from incidents i
+left join raw_readings r on r.location = i.location and r.sensor_type = i.sensor_type and r.value >= 0 and r.value <= 100
+    and r."timestamp" between incident_start - interval 15 minute and incident_end + interval 15 minute
+group by all
+"""

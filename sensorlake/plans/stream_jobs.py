@@ -19,6 +19,7 @@ from ..streaming import native_jobs as N
 from ..streaming.hourly_rollup import read_hours, update_hours
 from ..streaming.ingest_job import OUTPUTS, read_output, run_ingest
 from ..streaming.live_tables import TIME_COLUMNS, LiveTable
+from ..streaming.silence import silence_stream, silences
 from ..streaming.source import file_topic_stream, land_topic
 
 SEGMENTS = 4
@@ -161,3 +162,8 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
 def stream_device_status(spark: SparkSession, root: str) -> DataFrame:
     out = _native(spark, root, "status", N.device_status_stream)
     return spark.read.parquet(out)
+
+
+def stream_silence_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Silences of more than an hour, with an alarm each and the time when the device was heard again."""
+    return silences(spark, _native(spark, root, "silence", silence_stream))
