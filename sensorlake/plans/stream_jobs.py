@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..session import new_job_dir, prepare
 from ..sources import tables as T
 from ..streaming import native_jobs as N
+from ..streaming.corrections import corrected_aggregates
 from ..streaming.hourly_rollup import read_hours, update_hours
 from ..streaming.ingest_job import OUTPUTS, read_output, run_ingest
 from ..streaming.live_tables import TIME_COLUMNS, LiveTable
@@ -55,6 +56,11 @@ def stream_window_rollup(spark: SparkSession, root: str) -> DataFrame:
     return read_hours(spark, out).select(*AGGREGATE_COLUMNS)
 
 
+def stream_corrected_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """Minute windows published on time and then corrected by late readings, as the log of changes leaves them."""
+    return corrected_aggregates(read_output(spark, _ingest(spark, root, outputs=("aggregates", "changes")), "changes"))
+
+
 def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = _ingest(spark, root, outputs=("anomalies",), print_anomalies=True)
     return read_output(spark, out, "anomalies").select(
