@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_job_dir, prepare
+from ..session import materialize, new_job_dir, prepare
 from ..sources import tables as T
 from ..streaming import native_jobs as N
+from ..streaming.baseline import ALERT_SCHEMA, baseline_alert_stream, series_baselines
 from ..streaming.corrections import corrected_aggregates
 from ..streaming.hourly_rollup import read_hours, update_hours
 from ..streaming.ingest_job import OUTPUTS, read_output, run_ingest
@@ -166,10 +167,16 @@ def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_device_status(spark: SparkSession, root: str) -> DataFrame:
-    out = _native(spark, root, "status", N.device_status_stream)
-    return spark.read.parquet(out)
+    return N.device_status(spark, _native(spark, root, "status", N.device_status_stream))
 
 
 def stream_silence_alarms(spark: SparkSession, root: str) -> DataFrame:
     """Silences of more than an hour, with an alarm each and the time when the device was heard again."""
     return silences(spark, _native(spark, root, "silence", silence_stream))
+
+
+def stream_baseline_alerts(spark: SparkSession, root: str, limit: float = 4.0) -> DataFrame:
+    """Live readings more than ``limit`` standard deviations from their series' mean in the archive."""
+    baselines = materialize(series_baselines(T.raw_readings(spark, root)), "baselines")
+    out = _native(spark, root, "baseline", lambda messages, out, checkpoint: baseline_alert_stream(messages, baselines, out, checkpoint, limit))
+    return spark.read.schema(ALERT_SCHEMA).parquet(out).drop("batch_id")
