@@ -42,3 +42,21 @@ def words(text: Column) -> Column:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, also where inner lambdas use it."""
     return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, start: int, merge) -> Column:
+    """For each element of an int array, ``merge`` over ``start`` and all elements before it.
+
+    Works in blocks of 256, so that the time grows with the length and not with its square.
+    """
+    def scan(block: Column, first: Column) -> Column:
+        state = F.struct(first.alias("now"), F.expr("cast(array() as array<int>)").alias("out"))
+        return F.aggregate(block, state, lambda s, x: F.struct(
+            merge(s["now"], x).alias("now"), F.concat(s["out"], F.array(s["now"])).alias("out")), lambda s: s["out"])
+
+    def over_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(start), merge))
+        return F.flatten(F.zip_with(blocks, scan(totals, F.lit(start)), scan))
+
+    return let(values, lambda v: let(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(v) - 1, F.lit(0)), F.lit(256)), lambda at: F.slice(v, at + 1, 256)), over_blocks))

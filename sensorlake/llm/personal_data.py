@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import let
+from .common import let, running
 
 #: Formats, written so that matching takes linear time: a match can't start inside a run that failed.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -55,17 +55,15 @@ def spans(text: Column, pattern: str, kind: str) -> Column:
     """
     found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string,before:string>>)")
 
-    def step(state, x):
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["value"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
+    def span(x, at):
+        start = at + F.length(x["gap"])
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (start + F.length(x["value"])).alias("end"),
                         x["value"].alias("value"), F.right(x["gap"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(F.filter(found, lambda x: x["value"].isNotNull()),
-                       F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda state: state["spans"])
+    lengths = lambda matches: F.transform(matches, lambda x: F.length(x["gap"]) + F.length(x["value"]))
+    return let(F.filter(found, lambda x: x["value"].isNotNull()), lambda matches: F.zip_with(
+        matches, running(lengths(matches), 0, lambda a, b: a + b), span))
 
 
 def _digits(value: Column) -> Column:
@@ -217,6 +215,21 @@ def _written(found: Column) -> Column:
         F.get(kinds, s["kind"]), F.lit(":"), s["start"].cast("string"), F.lit(":"), s["end"].cast("string"))), ",")
 
 
+def _apart(wide: Column, base: Column) -> Column:
+    """The spans of ``wide`` that overlap none of ``base``, found in one pass over both in order of their start."""
+    is_base, none = (lambda s: s["kind"] < F.lit(4)), 2**31 - 1
+
+    def checked(both: Column) -> Column:
+        ended = running(F.transform(both, lambda s: F.when(is_base(s), s["end"]).otherwise(0)), 0, lambda a, b: F.greatest(a, b))
+        begins = F.reverse(running(F.reverse(F.transform(both, lambda s: F.when(is_base(s), s["start"]).otherwise(none))), none, lambda a, b: F.least(a, b)))
+        around = F.zip_with(ended, begins, lambda end, start: F.struct(end.alias("end"), start.alias("start")))
+        free = F.zip_with(both, around, lambda s, near: F.when(
+            ~is_base(s) & (near["end"] <= s["start"]) & (near["start"] >= s["end"]), s))
+        return F.filter(free, lambda s: s.isNotNull())
+
+    return let(F.sort_array(F.concat(base, wide)), checked)
+
+
 def find_personal_data(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """Per document: doc_id, ``base`` and ``added`` spans (arrays of start, kind, end, value, before).
 
@@ -224,9 +237,8 @@ def find_personal_data(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select("doc_id", F.struct(base_spans(text).alias("base"), proposals(text).alias("wide")).alias("s"))
-    added = let(F.col("s.base"), lambda base: F.filter(F.col("s.wide"), lambda c: ~F.exists(
-        base, lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])) & (
-        scorer.score(c["value"], c["before"]) > scorer.threshold)))
+    added = F.when(F.size("s.wide") > 0, F.filter(_apart(F.col("s.wide"), F.col("s.base")), lambda c: (
+        scorer.score(c["value"], c["before"]) > scorer.threshold))).otherwise(F.col("s.wide"))
     return found.select("doc_id", F.col("s.base").alias("base"), added.alias("added"))
 
 
@@ -244,10 +256,12 @@ def redact(text: Column, found: Column) -> Column:
     """``text`` with every found span replaced by its kind in angle brackets; overlapping spans become one."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
 
-    def step(state, s):
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["start"] >= state["at"], F.concat(F.lit("<"), F.get(kinds, s["kind"]), F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, mark).alias("out"))
+    def joined(chars: Column, ordered: Column) -> Column:
+        upto = running(F.transform(ordered, lambda s: s["end"]), 0, lambda a, b: F.greatest(a, b))
+        between = lambda start, end: F.array_join(F.slice(chars, start + 1, F.greatest(end - start, F.lit(0))), "")
+        parts = F.zip_with(ordered, upto, lambda s, at: F.when(s["start"] >= at, F.concat(
+            between(at, s["start"]), F.lit("<"), F.get(kinds, s["kind"]), F.lit(">"))).otherwise(""))
+        last = F.coalesce(F.array_max(F.transform(ordered, lambda s: s["end"])), F.lit(0))
+        return F.concat(F.array_join(parts, ""), between(last, F.size(chars)))
 
-    return F.aggregate(F.sort_array(found), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                       lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    return let(F.split(text, ""), lambda chars: let(F.sort_array(found), lambda ordered: joined(chars, ordered)))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import struct
+import time
 import zlib
 from collections import Counter
 
@@ -260,3 +261,16 @@ def test_redaction(spark, scorer):
     found = personal_data.find_personal_data(df, scorer).join(df, "doc_id")
     assert found.select(personal_data.redact(F.col("text"), F.concat("base", "added"))).first()[0] == \
         "Mail <email> or call <number>, version 10.0.19045.2965."
+
+
+def test_many_addresses_in_one_text(spark, scorer):
+    # Made-up addresses and numbers; the time must not grow with the square of their number.
+    text = "".join(f"a{k}@b.de, call (229) 555-{k % 10_000:04d}; " for k in range(50_000))
+    df = spark.createDataFrame([(1, text), (2, "")], "doc_id long, text string")
+    began = time.monotonic()
+    row = personal_data.personal_data_report(df, scorer).where("doc_id = 1").first()
+    assert time.monotonic() - began < 60
+    spans = row.spans.split(",")
+    assert row.n_email == 50_000 and len(spans) == 100_000
+    kind, start, end = spans[-1].split(":")
+    assert (kind, text[int(start):int(end)]) == ("number", "(229) 555-9999")
