@@ -77,7 +77,8 @@ def mix_plan(sized: DataFrame, settings: MixSettings = MixSettings()) -> DataFra
     """One row per source: its target, whole ``epochs``, and the ``last`` key the extra part takes.
 
     ``sized`` has doc_id, source, size and key. A source whose documents have no
-    words gets target 0. Documents with equal keys (repeated rows) are taken together.
+    words gets target 0. Where the budget ends among documents with equal keys (repeated or missing
+    ids), ``tied_share`` is the part of those with key ``tied`` that is taken.
     The plan is written out: its file size tells Spark whether it can be broadcast,
     so that documents need not be shuffled by source.
     """
@@ -97,13 +98,19 @@ def mix_plan(sized: DataFrame, settings: MixSettings = MixSettings()) -> DataFra
                        F.col("end.full").alias("full")))
     ends_in = materialize(ends_in, "mix-budget")
     cut = ends_in.select(F.col("source").alias("cut_source"), "end_range", "extra", "full")
-    order = Window.partitionBy("source").orderBy("key", "doc_id")
+    order = Window.partitionBy("source").orderBy("key")
+    upto, extra = F.col("upto"), F.col("extra")
+    whole = F.when(F.col("rows") == 1, upto - F.col("words") / 2 <= extra).otherwise(upto <= extra)
     last = (sized.join(cut, F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("key_range") == F.col("end_range")))
-            .withColumn("middle", F.col("full") + F.sum("size").over(order) - F.col("size") / 2)
-            .where(F.col("middle") <= F.col("extra"))
-            .groupBy(F.col("source").alias("last_source")).agg(F.max("key").alias("last")))
+            .groupBy("source", "key", "extra", "full").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+            .withColumn("upto", F.col("full") + F.sum("words").over(order))
+            .withColumn("part", F.when((F.col("rows") > 1) & (upto > extra) & (upto - F.col("words") < extra), F.struct(
+                "key", (1 - (upto - extra) / F.col("words")).alias("share"))))
+            .groupBy(F.col("source").alias("last_source"))
+            .agg(F.max(F.when(whole, F.col("key"))).alias("last"), F.max("part").alias("part")))
     plan = (ends_in.join(last, F.col("source").eqNullSafe(F.col("last_source")), "left")
-            .select(F.col("source").alias("plan_source"), "source_size", "target", "epochs", "end_range", "last"))
+            .select(F.col("source").alias("plan_source"), "source_size", "target", "epochs", "end_range", "last",
+                    F.col("part.key").alias("tied"), F.col("part.share").alias("tied_share")))
     return materialize(plan, "mix-plan")
 
 
@@ -112,9 +119,15 @@ def _key_range() -> Column:
     return F.least(F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES), F.lit(KEY_RANGES - 1)).cast("int")
 
 
+def _turn() -> Column:
+    """A number in [0, 1) that is spread evenly over neighbouring rows."""
+    return F.pmod(F.monotonically_increasing_id() * F.lit(0.6180339887498949), F.lit(1.0))
+
+
 def _copies() -> Column:
     selected = (F.col("key_range") < F.col("end_range")) | (
-        (F.col("key_range") == F.col("end_range")) & (F.col("key") <= F.col("last")))
+        (F.col("key_range") == F.col("end_range")) & (F.col("key") <= F.col("last"))) | (
+        (F.col("key") == F.col("tied")) & (F.col("turn") < F.col("tied_share")))
     return (F.col("epochs") + F.when(selected, 1).otherwise(0)).cast("int")
 
 
@@ -131,7 +144,7 @@ def mix_report(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFr
     document and the seed.
     """
     sized = materialize(_sized(docs.select("doc_id", "source", "text"), settings).drop("text"), "mix-sizes")
-    return (sized.withColumn("key_range", _key_range())
+    return (sized.withColumns({"key_range": _key_range(), "turn": _turn()})
             .join(mix_plan(sized, settings), F.col("source").eqNullSafe(F.col("plan_source")), "left")
             .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * _copies()).alias("taken")))
 
@@ -144,7 +157,7 @@ def mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """
     rows = _sized(docs.select("doc_id", "source", "text", F.struct("*").alias("row")), settings)
     sized = materialize(rows.drop("text", "row"), "mix-sizes")
-    return (rows.withColumn("key_range", _key_range())
+    return (rows.withColumns({"key_range": _key_range(), "turn": _turn()})
             .join(mix_plan(sized, settings), F.col("source").eqNullSafe(F.col("plan_source")), "left")
             .withColumn("copy", F.explode(F.array_repeat(F.lit(1), _copies())))
             .select("row.*"))

@@ -31,9 +31,8 @@ from .common import materialize, text_or_empty
 from .graph import connected_components
 
 SHINGLE_WORDS = 5
-COORDINATES = 32
+LEAST_COORDINATES = 32
 _WORD = re.compile(r"\w+")
-_MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CACHE_WORDS = 1_000_000
 
 
@@ -55,7 +54,12 @@ class JoinSettings:
         """
         j = self.similarity
         meets = j * min(1.0, (2 * j - 1) / j**2) if j > 0.5 else j / 4
-        return min(COORDINATES, math.ceil(math.log(1 - self.recall) / math.log(1 - meets)))
+        return math.ceil(math.log(1 - self.recall) / math.log(1 - meets))
+
+    @property
+    def coordinates(self) -> int:
+        """Length of the sketches: each run starts with a coordinate of its own."""
+        return max(LEAST_COORDINATES, self.runs)
 
 
 class _WordHashes(dict):
@@ -86,17 +90,20 @@ def shingles(text: str, hashes: dict[str, int]) -> np.ndarray:
     return np.unique(total)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _WordHashes()
-    for batch in batches:
-        ids, sketches = [], []
-        for text in batch.column("text").to_pylist():
-            own = shingles(text, hashes)
-            ids.append(xxhash.xxh3_64_intdigest(own.tobytes()))
-            sketches.append([int((own * m).min() >> np.uint64(32)) for m in _MULTIPLIERS])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.array(ids, np.uint64).view(np.int64)),
-             pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "text_hash", "set_id", "sketch"])
+def _sketches(coordinates: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        multipliers = np.random.default_rng(5).integers(1, 2**63, coordinates, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        hashes = _WordHashes()
+        for batch in batches:
+            ids, sketches = [], []
+            for text in batch.column("text").to_pylist():
+                own = shingles(text, hashes)
+                ids.append(xxhash.xxh3_64_intdigest(own.tobytes()))
+                sketches.append([int((own * m).min() >> np.uint64(32)) for m in multipliers])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.array(ids, np.uint64).view(np.int64)),
+                 pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "text_hash", "set_id", "sketch"])
+    return sketch
 
 
 def _bucket_sizes(members: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def choose_paths(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         children = materialize(large.join(sets.select("set_id", "sketch"), "set_id").select(
             "set_id", F.col("bucket").alias("parent"), F.col("size").alias("parent_size"),
             F.explode(F.array(*[F.struct(F.lit(c).alias("child"), F.get("sketch", F.pmod(
-                F.xxhash64("bucket", F.lit(c)), F.lit(COORDINATES)).cast("int")).alias("value")) for c in (0, 1)])).alias("step"))
+                F.xxhash64("bucket", F.lit(c)), F.lit(settings.coordinates)).cast("int")).alias("value")) for c in (0, 1)])).alias("step"))
             .select("set_id", "parent", "parent_size", F.xxhash64("parent", "step").alias("bucket")), "paths")
         # Where over half of a bucket stays together its sets are mutual near copies; splitting won't part them.
         dense = (children.groupBy("parent", "parent_size", "bucket").count()
@@ -157,8 +164,6 @@ def _compare(similarity: float):
         bucket, left, right = (k.as_py() for k in key)
         hashes = _WordHashes()
         rows = rows.sort_by("set_id")
-        ids = rows["set_id"].to_numpy()
-        rows = rows.filter(pa.array(np.append(True, ids[1:] != ids[:-1])))  # repeated rows of the table
         sets = [shingles(text, hashes) for text in rows["text"].to_pylist()]
         sizes = np.array([len(s) for s in sets], np.float32)
         common = _common(sets)
@@ -200,11 +205,13 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
     sketched = materialize(texts.mapInArrow(
-        _sketches, "doc_id long, text_hash long, set_id long, sketch array<long>"), "sketches")
+        _sketches(settings.coordinates), "doc_id long, text_hash long, set_id long, sketch array<long>"), "sketches")
     sets = materialize(sketched.groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
         F.first("sketch").alias("sketch")), "sets")
     paths = materialize(choose_paths(sets, settings), "buckets")
+    if not sketched.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():  # repeated rows need comparing once
+        texts = texts.groupBy("doc_id", "text_hash").agg(F.first("text").alias("text"))
     joined = materialize(_compare_buckets(paths, sets, texts, settings), "links")
     links = joined.groupBy("set_id").agg(F.sum("links").alias("links"))
     roots = connected_components(joined.select(F.col("set_id").alias("a"), F.col("root").alias("b")))

@@ -46,7 +46,7 @@ class Vocabulary(dict):
         super().__init__()
         self.emit = emit
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model, self.normalizer = tokenizer.model, tokenizer.normalizer
+        self.model, self.normalizer, self.splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
         config = json.loads(tokenizer_json)
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -74,9 +74,10 @@ class Vocabulary(dict):
     def pre_tokens(self, text: str) -> list[str]:
         """Pre-tokens of a text without special tokens."""
         latin = text.isascii() or not _BEYOND_LATIN.search(text)
-        if self.normalizer and not latin and _UNUSUAL.search(text):
-            # Python's Unicode tables may be of another version; the library's normalizer is exact but slow.
-            return self.find_any(self.normalizer.normalize_str(text))
+        if not latin and _UNUSUAL.search(text):
+            # Python's Unicode tables may be of another version; the library's own steps are exact but slow.
+            text = self.normalizer.normalize_str(text) if self.normalizer else text
+            return [text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text)]
         if self.nfc and not latin:
             text = unicodedata.normalize("NFC", text)
         if self.lower:

@@ -16,10 +16,10 @@ def _shingles(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))}
 
 
-def _classes(texts):
+def _classes(texts, similarity=0.8):
     """Least member of each text's component, and its number of links, by comparing all pairs."""
     sets = [_shingles(t) for t in texts]
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b])]
     root = list(range(len(texts)))
     for _ in texts:
         for a, b in links:
@@ -50,6 +50,21 @@ def test_similar_documents_equal_brute_force(spark, texts, bucket_rows):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == dict(enumerate(_classes(texts)))
 
 
+@pytest.mark.parametrize("similarity", [0.3, 0.5])
+def test_recall_at_low_similarities(spark, similarity):
+    # Made-up words; copies that share about as much as the threshold asks for.
+    rng = random.Random(8)
+    texts = []
+    for _ in range(60):
+        base = [f"w{rng.randrange(5000)}" for _ in range(100)]
+        cut = int(100 * 2 * similarity / (1 + similarity)) + 5
+        texts += [" ".join(base), " ".join(base[:cut] + [f"x{rng.randrange(5000)}" for _ in range(100 - cut)])]
+    found = similarity_join.similar_documents(
+        spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], SCHEMA), JoinSettings(similarity=similarity)).collect()
+    links = sum(n for _, n in _classes(texts, similarity))
+    assert links >= 100 and 0.98 * links <= sum(r.n_links for r in found) <= links
+
+
 def test_one_document_of_each_class_stays(spark, texts):
     rows = [(k, t, "clash") for k, t in enumerate(texts)]
     docs = spark.createDataFrame(rows + rows[7:9] + [(None, "a text without an id", "x")] * 2, SCHEMA)

@@ -7,6 +7,7 @@ import struct
 import time
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import pytest
 from hypothesis import given, settings
@@ -79,6 +80,14 @@ def test_mix_reaches_targets(spark, none):
     assert mixing.mix_report(none).isEmpty() and mixing.mix(none).columns == none.columns
 
 
+def test_mix_reaches_targets_with_repeated_and_missing_ids(spark):
+    rows = [(None if k % 3 else 7, "ten words " * 5, "a", "", "") for k in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    target, taken = mixing.mix_report(docs).agg(F.max("target"), F.sum("taken")).first()
+    assert target == 30_000 and abs(taken - target) < 300
+    assert abs(10 * mixing.mix(docs).count() - target) < 300
+
+
 def test_shards_hold_every_document_once(docs, none):
     rows = sharding.shard_report(docs, shards=3).collect()
     assert Counter(r.doc_id for r in rows) == Counter([*range(len(TEXTS)), 3])
@@ -98,7 +107,7 @@ def vocabularies():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(st.one_of(st.characters(max_codepoint=0x24F), st.sampled_from("'stmdrvl \n<|>Σς中ा😀")), max_size=60),
+@given(st.text(st.one_of(st.characters(max_codepoint=0x24F), st.characters(exclude_categories=["Cs"]), st.sampled_from("'stmdrvl \n<|>Σς中ा😀")), max_size=60),
        st.integers(1, 9))
 def test_tokens_equal_the_library(text, chunk):
     word, byte = (jobs.tokenizer_file(name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
@@ -110,11 +119,9 @@ def test_tokens_equal_the_library(text, chunk):
         assert token_files.encoder_of(byte, 2).encode(sample) == struct.pack(f"<{len(ids)}I", *ids)
 
 
-_loaded = {}
-
-
+@lru_cache(maxsize=2)
 def _library(content):
-    return _loaded.setdefault(len(content), Tokenizer.from_str(content))
+    return Tokenizer.from_str(content)
 
 
 def test_token_counts(docs, none, vocabularies):
