@@ -59,6 +59,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 0, bucket
         F.pmod(F.xxhash64("doc_id", "text", F.lit(seed + 1)), F.lit(buckets)).cast("int").alias("bucket"),
         F.xxhash64("doc_id", "text").alias("tie"))
     schema = placed.drop("tie").withColumn("place", F.lit(0).cast("long")).schema
+    # As many tasks as buckets, so that a task's share doesn't grow with the corpus.
+    placed = placed.repartition(shards * buckets, "shard", "bucket")
     return materialize(placed.groupBy("shard", "bucket").applyInArrow(_shuffled(seed), schema), "shards")
 
 

@@ -26,7 +26,8 @@ from .common import materialize, text_or_empty
 CRLF = "\r\n"
 CHUNK_CHARS = 16_384
 SEGMENT_CHARS = 65_536
-RECORDS_PER_FILE = 20_000
+#: A file is read whole by one task. With segments of up to 65,536 characters it holds some 260 MB of plain text at most.
+RECORDS_PER_FILE = 4_000
 MIN_SHARED_BYTES = 1000
 BATCH_BYTES = 16 << 20
 
