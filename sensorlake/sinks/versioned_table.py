@@ -38,6 +38,8 @@ def _fs(spark: SparkSession, path: str):
 class PartitionedTable:
     """A table under ``root`` partitioned by ``partition_col`` (a date column)."""
 
+    partition_type = "date"
+
     def __init__(self, spark: SparkSession, root: str, partition_col: str = "event_date"):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -159,7 +161,7 @@ class PartitionedTable:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out.withColumn(self.partition_col, F.col(self.partition_col).cast("date"))
+        return out.withColumn(self.partition_col, F.col(self.partition_col).cast(self.partition_type))
 
     def replace(self, df: DataFrame, sort_cols: list[str], keep_dates: set[str] | None = None) -> int:
         """Rewrite the table from ``df``, leaving ``keep_dates`` pointing at their current folders."""
