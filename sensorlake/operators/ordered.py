@@ -32,23 +32,24 @@ def time_buckets(df: DataFrame, ts: str, buckets: int = 4096) -> Column:
 
 
 def previous_running_max(df: DataFrame, value: str, order: list[str], bucket: Column,
-                         out: str = "prev_max") -> DataFrame:
-    """Add ``out``: the greatest ``value`` over all rows strictly earlier in ``order``.
+                         out: str = "prev_max", keys: list[str] | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over all rows strictly earlier in ``order``, of the same ``keys`` if given.
 
     ``bucket`` must be monotone in ``order`` (every row of a lower bucket is
     earlier). NULL for the first row.
     """
+    keys = keys or []
     staged = df.withColumn("_bucket", bucket)
-    per_bucket = staged.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    per_bucket = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
     # The bucket table is small, so one ordered window is cheap.
     before = per_bucket.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        *keys, "_bucket",
+        F.max("_bmax").over(Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         staged.withColumn("_local", F.max(value).over(inside))
-        .join(before, "_bucket")
+        .join(before, [*keys, "_bucket"])
         .withColumn(out, F.greatest("_carry", "_local"))
         .drop("_bucket", "_carry", "_local")
     )

@@ -21,6 +21,7 @@ from ..streaming.corrections import corrected_aggregates
 from ..streaming.hourly_rollup import read_hours, update_hours
 from ..streaming.ingest_job import OUTPUTS, read_output, run_ingest
 from ..streaming.live_tables import TIME_COLUMNS, LiveTable
+from ..streaming.partition_clocks import standing_windows
 from ..streaming.silence import silence_stream, silences
 from ..streaming.source import file_topic_stream, land_topic
 
@@ -62,6 +63,18 @@ def stream_corrected_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return corrected_aggregates(read_output(spark, _ingest(spark, root, outputs=("aggregates", "changes")), "changes"))
 
 
+def stream_partition_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """Minute windows with a clock per topic partition, so that no partition waits for another or loses readings to it."""
+    out = _ingest(spark, root, outputs=("partition_windows",))
+    windows = standing_windows(read_output(spark, out, "partition_windows"), read_output(spark, out, "heard_partitions"))
+    return windows.select("topic_partition", *AGGREGATE_COLUMNS)
+
+
+def stream_anomaly_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Each anomaly with the time when its series measured normally again, null if that took over ten minutes."""
+    return read_output(spark, _ingest(spark, root, outputs=("recoveries",)), "recoveries").drop("batch_id")
+
+
 def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = _ingest(spark, root, outputs=("anomalies",), print_anomalies=True)
     return read_output(spark, out, "anomalies").select(
