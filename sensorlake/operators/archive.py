@@ -102,10 +102,10 @@ def temp_humidity_correlation(raw: DataFrame) -> DataFrame:
     t, h = F.col("temperature_avg"), F.col("humidity_avg")
     g = pv.groupBy("device_id", F.to_date("minute_start").alias("day")).agg(
         F.count(F.lit(1)).alias("pair_count"),
-        F.corr(t, h).alias("_r"),
-        F.var_pop(t).alias("_vt"), F.var_pop(h).alias("_vh"))
-    ok = (F.col("pair_count") >= 2) & (F.col("_vt") > 0) & (F.col("_vh") > 0) & ~F.isnan("_r")
-    return g.select("device_id", "day", "pair_count", F.when(ok, F.col("_r")).alias("correlation"))
+        F.covar_pop(t, h).alias("_both"), F.stddev_pop(t).alias("_t"), F.stddev_pop(h).alias("_h"))
+    # The corr function fails on a column without variance.
+    spread = F.col("_t") * F.col("_h")
+    return g.select("device_id", "day", "pair_count", F.when(spread > 0, F.col("_both") / spread).alias("correlation"))
 
 
 def device_last_seen(raw: DataFrame) -> DataFrame:
