@@ -170,6 +170,17 @@ def test_single_parse_in_plan(spark, sf0001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_second_parse_only_where_the_array_could_end_early(spark):
+    """Made-up payloads around the one character that decides whether a second parse is needed."""
+    prepare(spark)
+    payloads = [BASE, BASE + "],[1", BASE + "]", BASE + ",null", BASE + ",", BASE[:-1] + ',"tags":["]"]}', "null", "[1]", "1,2", "", " "]
+    m = make_messages(spark, payloads)
+    reasons = [r.reason for r in decode.parse_messages(m).orderBy("seq").collect()]
+    assert reasons == [None, *["unparseable"] * 4, None, "not_object", "not_object", *["unparseable"] * 3]
+    plan = decode.parse_messages(m)._jdf.queryExecution().optimizedPlan().toString()
+    assert "contains(payload" in plan.lower()
+
+
 def test_publish_round_trip(spark, sf0001):
     from sensorlake.sinks.json_messages import to_messages
     from sensorlake.sources import tables as T
