@@ -101,7 +101,7 @@ def schema_field_inventory(messages: DataFrame) -> DataFrame:
     fields = parsed.where(ok).select(
         "seq", F.explode(F.try_variant_get("_arr", "$[0]", "map<string,variant>")).alias("field_name", "_v"))
     return (
-        fields.select("seq", "field_name", J.variant_kind(F.col("_v")).alias("json_type"))
+        fields.select("seq", "field_name", J.variant_kind(F.schema_of_variant("_v")).alias("json_type"))
         .groupBy("field_name", "json_type")
         .agg(F.count(F.lit(1)).alias("message_count"), F.min("seq").alias("first_seq"))
     )

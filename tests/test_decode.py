@@ -170,6 +170,13 @@ def test_single_parse_in_plan(spark, sf0001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_fields_are_taken_out_in_one_pass(spark):
+    """Each access to the parsed payload copies what it returns, so there is one for all fields."""
+    prepare(spark)
+    plan = decode.parse_messages(make_messages(spark, [BASE]), wide=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_variant_get(_arr") == 1
+
+
 def test_second_parse_only_where_the_array_could_end_early(spark):
     """Made-up payloads around the one character that decides whether a second parse is needed."""
     prepare(spark)
